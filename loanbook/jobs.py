@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.merge import require_not_null
 from loanbook.plans import analytics as A
+from loanbook.plans import profiles as P
+from loanbook.plans import quality as Q
+from loanbook.plans import reports as R
 from loanbook.plans import staging as G
 from loanbook.sources.raw import RawTables
 from loanbook.sources.warehouse import Warehouse
@@ -171,3 +174,212 @@ def top_delinquent_loans(spark: SparkSession, source_dir: str, as_of=None, run_t
                          warehouse: Warehouse | None = None):
     """Stage everything and publish the ``analytics.top_delinquent_loans`` view; returns the view."""
     return _published(spark, source_dir, "top_delinquent_loans", as_of, run_ts, warehouse)
+
+
+# ------------------------------------------------------------- data quality
+def _materialized(spark: SparkSession, source_dir: str, run_ts, warehouse: Warehouse | None, purpose: str) -> Staged:
+    """Write the staging layer, so the many branches of a quality run scan Parquet, not raw rows."""
+    return stage_all(_warehouse(spark, warehouse, purpose), RawTables.read(spark, source_dir), run_ts)
+
+
+def customers_suite(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """The eight rules of the customers suite over staged customers."""
+    wh = _warehouse(spark, warehouse, "customers-suite")
+    return Q.customers_suite(G.stage_customers(wh, RawTables.read(spark, source_dir).customers, run_ts))
+
+
+def loans_suite(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """The eleven rules of the loans suite over staged loans."""
+    wh = _warehouse(spark, warehouse, "loans-suite")
+    return Q.loans_suite(G.stage_loans(wh, RawTables.read(spark, source_dir).loans, run_ts))
+
+
+def installments_suite(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """The ten rules of the installments suite over staged installments."""
+    wh = _warehouse(spark, warehouse, "installments-suite")
+    raw = RawTables.read(spark, source_dir)
+    return Q.installments_suite(G.stage_installments(wh, raw.installments, raw.loans, run_ts))
+
+
+def payments_suite(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """The eight rules of the payments suite over staged payments."""
+    wh = _warehouse(spark, warehouse, "payments-suite")
+    raw = RawTables.read(spark, source_dir)
+    return Q.payments_suite(G.stage_payments(wh, raw.payments, raw.installments, run_ts))
+
+
+def referential_integrity(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Staged child rows whose parent is missing, as three report rows."""
+    s = _materialized(spark, source_dir, run_ts, warehouse, "referential-integrity")
+    return Q.referential_integrity(s.loans, s.installments, s.payments)
+
+
+def temporal_consistency(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Staged payments dated before the origination of the loan they name, as one report row."""
+    s = _materialized(spark, source_dir, run_ts, warehouse, "temporal-consistency")
+    return Q.temporal_consistency(s.payments, s.loans)
+
+
+def orphan_rows(spark: SparkSession, source_dir: str):
+    """Every staged child row behind the three referential-integrity checks."""
+    s = staged_view(spark, source_dir)
+    return Q.orphan_rows(s.loans, s.installments, s.payments)
+
+
+def payments_before_origination(spark: SparkSession, source_dir: str):
+    """Every staged payment dated before the origination of the loan it names."""
+    s = staged_view(spark, source_dir)
+    return Q.payments_before_origination(s.payments, s.loans)
+
+
+QUALITY = "quality"
+
+
+def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Stage everything, run all 41 checks and write the ``quality.report`` table; returns it."""
+    wh = _warehouse(spark, warehouse, "quality-report")
+    s = stage_all(wh, RawTables.read(spark, source_dir), run_ts)
+    report = Q.quality_report(spark, Q.standard_suites(s.customers, s.loans, s.installments, s.payments))
+    wh.commit(QUALITY, "report", report, Q.REPORT_SCHEMA)
+    return wh.read(QUALITY, "report")
+
+
+def quality_gate(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Pass/fail verdict over the quality report; status 1 also when staging cannot be read."""
+    try:
+        report = quality_report(spark, source_dir, run_ts, warehouse)
+        return spark.createDataFrame(Q.quality_gate(report).collect(), Q.unreadable_gate(spark).schema)
+    except Exception:  # unreadable staging is a failed gate, not a crash
+        return Q.unreadable_gate(spark)
+
+
+# ---------------------------------------------------------------- profiles
+def exact_duplicate_rows(spark: SparkSession, source_dir: str):
+    """Rows, distinct rows and repeats of each raw table."""
+    return P.exact_duplicate_rows(RawTables.read(spark, source_dir))
+
+
+def raw_key_versions(spark: SparkSession, source_dir: str):
+    """Raw keys found in several rows, with their number of distinct versions."""
+    return P.raw_key_versions(RawTables.read(spark, source_dir))
+
+
+def raw_null_profile(spark: SparkSession, source_dir: str):
+    """NULL counts of every column of the four raw tables."""
+    return P.raw_null_profile(RawTables.read(spark, source_dir))
+
+
+def status_normalization(spark: SparkSession, source_dir: str):
+    """Raw loan and installment status spellings with their clean form and domain membership."""
+    return P.status_normalization(RawTables.read(spark, source_dir))
+
+
+def city_normalization(spark: SparkSession, source_dir: str):
+    """Raw city spellings with their cleaned form and row counts."""
+    return P.city_normalization(RawTables.read(spark, source_dir).customers)
+
+
+QUARANTINE = "quarantine"
+
+
+def rejected_installments(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    """Write raw installment rows that staging does not admit, with reasons, to ``quarantine.installments``."""
+    wh = _warehouse(spark, warehouse, "rejected-installments")
+    raw = RawTables.read(spark, source_dir)
+    wh.commit(QUARANTINE, "installments", P.rejected_installments(raw.installments, raw.loans))
+    return wh.read(QUARANTINE, "installments")
+
+
+def rejected_payments(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    """Write raw payment rows that a full load does not stage, with reasons, to ``quarantine.payments``."""
+    wh = _warehouse(spark, warehouse, "rejected-payments")
+    raw = RawTables.read(spark, source_dir)
+    wh.commit(QUARANTINE, "payments", P.rejected_payments(raw.payments, raw.installments))
+    return wh.read(QUARANTINE, "payments")
+
+
+# ------------------------------------------------------------------ reports
+def invalid_staged_rows(spark: SparkSession, source_dir: str):
+    """Staged customers, loans and installments per validity flag."""
+    s = staged_view(spark, source_dir)
+    return R.invalid_staged_rows(s.customers, s.loans, s.installments)
+
+
+def payment_loan_mismatch(spark: SparkSession, source_dir: str):
+    """Staged payments naming a different loan than the installment they pay."""
+    s = staged_view(spark, source_dir)
+    return R.payment_loan_mismatch(s.payments, s.installments)
+
+
+def loans_without_customer(spark: SparkSession, source_dir: str):
+    """Staged loans whose customer is missing from staging."""
+    s = staged_view(spark, source_dir)
+    return R.loans_without_customer(s.loans, s.customers)
+
+
+def reversal_share_by_channel(spark: SparkSession, source_dir: str):
+    """Reversed and pending staged payments per payment channel."""
+    return R.reversal_share_by_channel(staged_view(spark, source_dir).payments)
+
+
+def loan_payment_summary(spark: SparkSession, source_dir: str):
+    """Settled payments per loan named by the payments."""
+    return R.loan_payment_summary(staged_view(spark, source_dir).payments)
+
+
+def pending_payments(spark: SparkSession, source_dir: str, as_of=None):
+    """Staged payments still pending, with their age."""
+    return R.pending_payments(staged_view(spark, source_dir).payments, as_of)
+
+
+def _balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = staged_view(spark, source_dir)
+    return A.installment_balances(spark, s.installments, s.payments)
+
+
+def overpaid_installments(spark: SparkSession, source_dir: str):
+    """Staged installments paid beyond their amount due."""
+    return R.overpaid_installments(_balances(spark, source_dir))
+
+
+def overdue_unflagged_installments(spark: SparkSession, source_dir: str, as_of=None):
+    """Past-due installments with a balance that are not marked late."""
+    return R.overdue_unflagged_installments(_balances(spark, source_dir), as_of)
+
+
+def installment_status_summary(spark: SparkSession, source_dir: str):
+    """Staged installments by due month and status."""
+    return R.installment_status_summary(_balances(spark, source_dir))
+
+
+def collections_by_channel(spark: SparkSession, source_dir: str):
+    """Daily collections split by payment channel."""
+    s = staged_view(spark, source_dir)
+    return A.collections_by_channel(spark, s.payments, s.installments)
+
+
+def disbursements_by_cohort(spark: SparkSession, source_dir: str):
+    """Loans and principal disbursed per origination cohort and product."""
+    s = staged_view(spark, source_dir)
+    return R.disbursements_by_cohort(s.loans, s.customers)
+
+
+def customer_exposure(spark: SparkSession, source_dir: str, as_of=None):
+    """Open and delinquent loans, principal, outstanding and worst days overdue per valid customer."""
+    return R.customer_exposure(loan_delinquency(spark, source_dir, as_of))
+
+
+def approx_days_overdue_quantiles(spark: SparkSession, source_dir: str, as_of=None):
+    """Approximate median and 90th percentile of days overdue of delinquent loans, by cohort."""
+    return R.approx_days_overdue_quantiles(loan_delinquency(spark, source_dir, as_of))
+
+
+def approx_principal_quantiles(spark: SparkSession, source_dir: str):
+    """Approximate quartiles of disbursed principal per product."""
+    s = staged_view(spark, source_dir)
+    return R.approx_principal_quantiles(s.loans, s.customers)
+
+
+def approx_paying_loans_daily(spark: SparkSession, source_dir: str):
+    """Settled payments and approximate distinct paying loans per day."""
+    return R.approx_paying_loans_daily(staged_view(spark, source_dir).payments)
