@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.merge import require_not_null
 from loanbook.plans import analytics as A
+from loanbook.plans import incremental as I
+from loanbook.plans import pipeline as PL
 from loanbook.plans import profiles as P
 from loanbook.plans import quality as Q
 from loanbook.plans import reports as R
@@ -383,3 +385,46 @@ def approx_principal_quantiles(spark: SparkSession, source_dir: str):
 def approx_paying_loans_daily(spark: SparkSession, source_dir: str):
     """Settled payments and approximate distinct paying loans per day."""
     return R.approx_paying_loans_daily(staged_view(spark, source_dir).payments)
+
+
+# ------------------------------------------------------ incremental loading
+DEFAULT_RESUME_CUT = "2024-01-01T00:00:00+00:00"
+# Ingest-time cuts of the default backfill: one load per cut, then one on everything.
+DEFAULT_BACKFILL_CUTS = ("2023-01-01T00:00:00+00:00", "2024-01-01T00:00:00+00:00", "2025-01-01T00:00:00+00:00")
+
+
+def resume_payment_load(spark: SparkSession, source_dir: str, cut: str = DEFAULT_RESUME_CUT, run_ts1=None,
+                        run_ts2=None, warehouse: Warehouse | None = None):
+    """Load payments ingested before ``cut``, stop, resume on the whole table; returns staged payments."""
+    wh = _warehouse(spark, warehouse, "resume-payment-load")
+    raw = RawTables.read(spark, source_dir)
+    return I.resume_payment_load(wh, raw.payments, raw.installments, cut, run_ts1, run_ts2)
+
+
+def replay_daily_payment_loads(spark: SparkSession, source_dir: str):
+    """State of staged payments after an incremental load on every ingest day."""
+    raw = RawTables.read(spark, source_dir)
+    return I.replay_daily_payment_loads(raw.payments, raw.installments)
+
+
+def incremental_daily_collections(spark: SparkSession, source_dir: str, cuts=DEFAULT_BACKFILL_CUTS,
+                                  run_ts=None, warehouse: Warehouse | None = None):
+    """Load payments in ingest-ordered batches, refreshing only the affected dates of the collections mart."""
+    wh = _warehouse(spark, warehouse, "incremental-collections")
+    raw = RawTables.read(spark, source_dir)
+    G.stage_installments(wh, raw.installments, raw.loans, run_ts)
+    return I.load_in_batches(wh, raw.payments, raw.installments, cuts, run_ts)
+
+
+# ------------------------------------------------------------- whole job
+def ingest_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    """Append the landed files to the raw layer with their declared schemas; raw row counts."""
+    wh = _warehouse(spark, warehouse, "ingest-raw")
+    return PL.ingest_raw(wh, RawTables.read(spark, source_dir))
+
+
+def refresh_portfolio(spark: SparkSession, source_dir: str, as_of=None, run_ts=None,
+                      warehouse: Warehouse | None = None):
+    """Raw to staging to analytics in dependency order; row counts of the eight produced objects."""
+    wh = _warehouse(spark, warehouse, "refresh-portfolio")
+    return PL.refresh_portfolio(wh, RawTables.read(spark, source_dir), as_of, run_ts)
