@@ -26,6 +26,8 @@ from loanbook.plans import pipeline as PL
 from loanbook.plans import profiles as P
 from loanbook.plans import quality as Q
 from loanbook.plans import reports as R
+from loanbook.plans import risk as RK
+from loanbook.plans import schedules as SC
 from loanbook.plans import staging as G
 from loanbook.sources.raw import RawTables
 from loanbook.sources.warehouse import Warehouse
@@ -428,3 +430,24 @@ def refresh_portfolio(spark: SparkSession, source_dir: str, as_of=None, run_ts=N
     """Raw to staging to analytics in dependency order; row counts of the eight produced objects."""
     wh = _warehouse(spark, warehouse, "refresh-portfolio")
     return PL.refresh_portfolio(wh, RawTables.read(spark, source_dir), as_of, run_ts)
+
+
+# ------------------------------------------------------------ risk and schedules
+def default_risk_scores(spark: SparkSession, source_dir: str, folds: int = RK.FOLDS):
+    """Out-of-sample default scores per valid loan from origination-time features."""
+    s = staged_view(spark, source_dir)
+    return RK.default_risk_scores(s.loans, s.customers, folds)
+
+
+def amortization_schedule(spark: SparkSession, source_dir: str):
+    """Theoretical constant-payment schedule per valid loan, beside the staged installments."""
+    s = staged_view(spark, source_dir)
+    return SC.amortization_schedule(s.loans, s.installments)
+
+
+def arrears_ageing_buckets(spark: SparkSession, source_dir: str, as_of=None):
+    """Open loans of valid customers per days-past-due bucket, with outstanding and past-due balance."""
+    s = staged_view(spark, source_dir)
+    balances = A.installment_balances(spark, s.installments, s.payments)
+    delinquency = A.loan_delinquency(spark, s.loans, s.customers, s.installments, s.payments, as_of)
+    return SC.arrears_ageing_buckets(delinquency, balances, as_of)
