@@ -55,20 +55,19 @@ def resume_payment_load(warehouse: Warehouse, raw_payments: DataFrame, raw_insta
 
 
 # ---------------------------------------------------------- collections mart
-def affected_dates(before: DataFrame, after: DataFrame, mark: dt.datetime,
+def affected_dates(before: DataFrame, written: DataFrame,
                    changed_installments: DataFrame | None = None) -> DataFrame:
     """Collection dates whose figures a load can change (NULL included), one row each.
 
-    ``before`` and ``after`` are the staged payments before and after the load,
-    ``mark`` the watermark the load started from.  Rows staged by the load have
-    ``raw_loaded_at`` beyond the mark; the versions they replaced are the
-    ``before`` rows with the same keys.
+    ``before`` is the staged payments table before the load and ``written``
+    the rows the load wrote; the versions they replaced are the ``before``
+    rows with the same keys.  Payments of installments whose staged row
+    changed are affected too.
     """
-    batch = after.where(F.col("raw_loaded_at") > F.lit(mark))
-    replaced = before.join(batch.select("payment_id"), "payment_id", "left_semi")
-    dates = batch.select("payment_date").unionByName(replaced.select("payment_date"))
+    replaced = before.join(written.select("payment_id"), "payment_id", "left_semi")
+    dates = written.select("payment_date").unionByName(replaced.select("payment_date"))
     if changed_installments is not None:
-        touched = after.join(changed_installments.select("installment_id"), "installment_id", "left_semi")
+        touched = before.join(changed_installments.select("installment_id"), "installment_id", "left_semi")
         dates = dates.unionByName(touched.select("payment_date"))
     return dates.distinct()
 
@@ -109,7 +108,8 @@ def load_and_refresh(warehouse: Warehouse, raw_payments: DataFrame, raw_installm
     mark = G.current_watermark(warehouse)
     before = warehouse.read(G.STAGING, "payments")
     after = load_before(warehouse, raw_payments, raw_installments, cut, run_ts)
-    return refresh_collections(warehouse, affected_dates(before, after, mark))
+    written = after.where(F.col("raw_loaded_at") > F.lit(mark))
+    return refresh_collections(warehouse, affected_dates(before, written))
 
 
 def load_in_batches(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
