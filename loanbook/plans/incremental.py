@@ -32,6 +32,7 @@ from loanbook.functions.dates import EPOCH, utc_day, utc_instant
 from loanbook.operators.merge import require_not_null
 from loanbook.plans import analytics as A
 from loanbook.plans import staging as G
+from loanbook.sources import schemas as S
 from loanbook.sources.warehouse import Warehouse
 
 
@@ -106,7 +107,7 @@ def load_and_refresh(warehouse: Warehouse, raw_payments: DataFrame, raw_installm
                      cut: dt.datetime | str | None = None, run_ts=None) -> DataFrame:
     """One incremental payment load followed by the refresh of the dates it touched."""
     mark = G.current_watermark(warehouse)
-    before = warehouse.read(G.STAGING, "payments")
+    before = warehouse.read_or_empty(G.STAGING, "payments", S.STG_PAYMENTS)
     after = load_before(warehouse, raw_payments, raw_installments, cut, run_ts)
     written = after.where(F.col("raw_loaded_at") > F.lit(mark))
     return refresh_collections(warehouse, affected_dates(before, written))

@@ -185,8 +185,8 @@ STAGING = "staging"
 def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     schema = S.STAGING_SCHEMAS[name]
     key = S.KEYS[name]
-    warehouse.create_table(STAGING, name, schema)
-    target = warehouse.read(STAGING, name)
+    # A table never written merges into an empty frame; the commit creates it.
+    target = warehouse.read_or_empty(STAGING, name, schema)
     merged = require_not_null(upsert(target, source, key), key, f"staging.{name}")
     warehouse.commit(STAGING, name, merged, schema)
     return warehouse.read(STAGING, name)
@@ -209,8 +209,9 @@ def stage_installments(warehouse: Warehouse, raw_installments: DataFrame, raw_lo
 
 
 def current_watermark(warehouse: Warehouse) -> dt.datetime:
-    """The watermark derived from the staged payments table (epoch when empty)."""
-    warehouse.create_table(STAGING, "payments", S.STG_PAYMENTS)
+    """The watermark derived from the staged payments table (epoch when absent or empty)."""
+    if not warehouse.exists(STAGING, "payments"):
+        return EPOCH
     value = high_watermark(warehouse.read(STAGING, "payments")).first()[0]
     # Collected timestamps are naive local times of this process; make them UTC instants.
     return value.astimezone(dt.timezone.utc)
@@ -225,7 +226,10 @@ def stage_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_installmen
     left as it is, so a rerun changes nothing.
     """
     mark = current_watermark(warehouse)
-    source = clean_payments(eligible_payments(raw_payments, raw_installments, mark), run_ts)
-    if source.isEmpty():
+    # Cheap probe first: a filter on the raw scan alone (pushed to Parquet, so
+    # row groups below the mark are skipped) tells whether anything can be new.
+    if raw_payments.where((F.col("loaded_at") > F.lit(mark)) & (F.col("payment_amount") > 0)).isEmpty():
+        warehouse.create_table(STAGING, "payments", S.STG_PAYMENTS)
         return warehouse.read(STAGING, "payments")
+    source = clean_payments(eligible_payments(raw_payments, raw_installments, mark), run_ts)
     return _merge(warehouse, "payments", source)

@@ -5,13 +5,19 @@ and nothing ever rewrites them.
 
 Staging tables and marts are rewritten by their jobs (keyed upserts, full
 rebuilds).  Parquet cannot overwrite a folder that the same job reads, so every
-rewrite goes to a new version folder next to the old ones.  A one-line JSON
-record appended to the table's ``_commits`` folder after the write succeeds
-makes that version current; a failed write leaves no record, so readers keep
-seeing the previous version (the target is unchanged).  The current version is
-also registered in the session catalog (``<namespace><layer>.<name>``) and
-re-pointed with ``ALTER TABLE ... SET LOCATION`` on every commit, so SQL views
-defined over catalog names always read current data.
+rewrite goes to a new, numbered version folder next to the old ones
+(``v000007-<random>``).  Spark's file committer moves data files into a folder
+only when the whole write job commits, so the current version is the newest
+folder holding Parquet files: a failed write (a NULL key, a stage that ran out
+of retries) leaves only hidden temporary files, and readers keep seeing the
+previous version -- the target is unchanged.
+
+Within a session the current version and its schema are remembered, so reads
+neither list folders nor infer schemas; a new session lists the version
+folders once per table.  The current version is also registered in the
+session catalog (``<namespace><layer>.<name>``) and re-pointed with
+``ALTER TABLE ... SET LOCATION`` on every commit, so SQL views defined over
+catalog names always read current data.
 
 A single writer per table is assumed.  Old versions are kept; removing them is
 left to the operator's retention policy.
@@ -19,7 +25,6 @@ left to the operator's retention policy.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = "version bigint, location string, committed_at string"
+_VERSION_FOLDER = r"/(v(\d{6})-[0-9a-f]{8})/[^/]+$"
 
 
 def ddl(schema: T.StructType) -> str:
@@ -63,6 +68,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._current: dict[tuple[str, str], tuple[int, str]] = {}
+        self._schemas: dict[tuple[str, str], T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, root: str | None = None) -> "Warehouse":
@@ -90,8 +96,8 @@ class Warehouse:
         self._ensure_database(layer)
         table = self.table_name(layer, name)
         if self.spark.catalog.tableExists(table):
+            # Re-pointing the table also drops its cached file listing.
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {table}")
         else:
             columns = f"({ddl(schema)}) " if schema is not None else ""
             self.spark.sql(f"CREATE TABLE {table} {columns}USING parquet LOCATION '{location}'")
@@ -114,24 +120,24 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.location("raw", name))
 
     # -------------------------------------------------------- versioned layers
-    def _commit_log(self, layer: str, name: str) -> str:
-        return f"{self.location(layer, name)}/_commits"
-
     def current(self, layer: str, name: str) -> tuple[int, str] | None:
         """(version, folder) of the current version, or None for a table never written."""
         cached = self._current.get((layer, name))
         if cached is not None:
             return cached
+        location = self.location(layer, name)
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_log(layer, name))
-            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+            files = self.spark.read.format("binaryFile").load(f"{location}/v*/*.parquet").select("path")
+            newest = files.select(F.regexp_extract("path", _VERSION_FOLDER, 1).alias("folder")).agg(
+                F.max("folder")).first()[0]
         except AnalysisException:
             return None
-        if not rows:
+        if not newest:
             return None
-        found = (rows[0]["version"], rows[0]["location"])
+        found = (int(newest[1:7]), f"{location}/{newest}")
         self._current[(layer, name)] = found
-        self._register(layer, name, found[1])
+        self._schemas[(layer, name)] = self.spark.read.parquet(found[1]).schema
+        self._register(layer, name, found[1], self._schemas[(layer, name)])
         return found
 
     def exists(self, layer: str, name: str) -> bool:
@@ -142,28 +148,33 @@ class Warehouse:
         if not self.exists(layer, name):
             self.commit(layer, name, self.spark.createDataFrame([], schema), schema)
 
+    def read_or_empty(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+        """The current version, or an empty frame of ``schema`` for a table never written."""
+        if self.exists(layer, name):
+            return self.read(layer, name)
+        return self.spark.createDataFrame([], schema)
+
     def read(self, layer: str, name: str) -> DataFrame:
         found = self.current(layer, name)
         if found is None:
             raise LookupError(f"table {self.table_name(layer, name)} does not exist")
-        return self.spark.read.parquet(found[1])
+        schema = self._schemas.get((layer, name))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(found[1])
 
     def commit(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None) -> str:
         """Write ``df`` as the next version of a table and make it current.
 
-        The write happens before the commit record, so a failing job (a NULL
-        key, a lost stage that cannot be retried) leaves the table unchanged.
+        A failing write never becomes current, so the table stays unchanged.
         """
         previous = self.current(layer, name)
         version = 0 if previous is None else previous[0] + 1
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         data = conform(df, schema) if schema is not None else df
         data.write.mode("errorifexists").parquet(folder)
-        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        record = self.spark.createDataFrame([(version, folder, stamp)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commit_log(layer, name))
         self._current[(layer, name)] = (version, folder)
-        self._register(layer, name, folder, schema)
+        self._schemas[(layer, name)] = data.schema
+        self._register(layer, name, folder, data.schema)
         return folder
 
     def publish_view(self, layer: str, name: str, query_sql: str) -> str:
