@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators.merge import require_not_null
 from loanbook.plans import analytics as A
 from loanbook.plans import incremental as I
 from loanbook.plans import pipeline as PL
@@ -47,16 +46,16 @@ def staged_view(spark: SparkSession, source_dir: str, run_ts=None) -> Staged:
     """Staging as a first full load would produce it, derived lazily from the raw files.
 
     Equal to upserting every entity into an empty staging layer; nothing is
-    written.  A NULL payment_id among eligible payments fails the plan, as it
+    written.  A NULL payment_id among eligible payments fails here, as it
     fails the load.
     """
     raw = RawTables.read(spark, source_dir)
-    payments = G.clean_payments(G.eligible_payments(raw.payments, raw.installments), run_ts)
+    G.assert_payment_keys(raw.payments, raw.installments)
     return Staged(
         customers=G.clean_customers(raw.customers, run_ts),
         loans=G.clean_loans(raw.loans, run_ts),
         installments=G.clean_installments(raw.installments, raw.loans, run_ts),
-        payments=require_not_null(payments, "payment_id", "staging.payments", carrier="loaded_at"),
+        payments=G.clean_payments(G.eligible_payments(raw.payments, raw.installments), run_ts),
     )
 
 

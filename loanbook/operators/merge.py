@@ -40,12 +40,12 @@ def upsert_newest(target: DataFrame, source: DataFrame, key: str, order: Sequenc
 def require_not_null(df: DataFrame, key: str, table: str, carrier: str | None = None) -> DataFrame:
     """Fail the job when a key is NULL (Parquet accepts but does not enforce NOT NULL).
 
-    Apply it last, to the rows about to be written.  The check rides on
-    ``carrier`` (default: the key itself).  A join on the key makes Catalyst
-    infer ``key IS NOT NULL`` and push it through a per-key window down to the
-    scan; if the check sat on the key below such a join, it would fire on rows
-    the filters were about to drop, so a check placed lower in a plan should
-    ride on another column.
+    Apply it last, to the rows about to be written, where every column is
+    kept.  Lower in a plan it is fragile both ways: a join on the key makes
+    Catalyst infer ``key IS NOT NULL`` and push it through a per-key window
+    down to the scan (the check would fire on rows the filters were about to
+    drop), and column pruning removes the check when ``carrier`` (default: the
+    key itself) is not read.
     """
     target = carrier or key
     message = f"NULL {key} in the rows to be written to {table}"

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import EPOCH, utc_day, utc_instant
-from loanbook.operators.merge import require_not_null
 from loanbook.plans import analytics as A
 from loanbook.plans import staging as G
 from loanbook.sources import schemas as S
@@ -132,10 +131,10 @@ def replay_daily_payment_loads(raw_payments: DataFrame, raw_installments: DataFr
     payments staged so far, the ids first staged that day and the staged ids
     replaced that day.  A NULL payment_id among eligible rows fails, as the load would.
     """
+    G.assert_payment_keys(raw_payments, raw_installments, EPOCH)
     eligible = G.eligible_payments(raw_payments, raw_installments, EPOCH)
     per_day = (eligible.groupBy("payment_id", utc_day("loaded_at").alias("load_day"))
                .agg(F.max("loaded_at").alias("last_loaded_at")))
-    per_day = require_not_null(per_day, "payment_id", "staging.payments", carrier="last_loaded_at")
     first_day = F.min("load_day").over(Window.partitionBy("payment_id"))
     flagged = per_day.withColumn("is_new", F.col("load_day") == first_day)
     daily = flagged.groupBy("load_day").agg(

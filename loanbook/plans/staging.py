@@ -152,6 +152,19 @@ def eligible_payments(raw_payments: DataFrame, raw_installments: DataFrame,
     return fresh.join(known, on="installment_id", how="left_semi").select(*raw_payments.columns)
 
 
+def assert_payment_keys(raw_payments: DataFrame, raw_installments: DataFrame,
+                        watermark: dt.datetime | None = None) -> None:
+    """Fail, as the load would, when an eligible raw payment has a NULL payment_id.
+
+    A probe of its own: the NULL-key filter is pushed to the Parquet scan, so
+    it reads few rows, and it cannot be pruned away by a report that never
+    reads the payment key.
+    """
+    candidates = raw_payments.where(F.col("payment_id").isNull())
+    if not eligible_payments(candidates, raw_installments, watermark).isEmpty():
+        raise ValueError("NULL payment_id among the eligible raw payments; the payment load cannot run")
+
+
 def clean_payments(eligible: DataFrame, run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
     """One flagged row per payment_id: the latest ingest wins.  No text is cleaned."""
     latest = latest_per_key(eligible, "payment_id", "loaded_at")
