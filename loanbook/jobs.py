@@ -15,6 +15,7 @@ Parameters shared by many jobs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,21 +239,47 @@ def payments_before_origination(spark: SparkSession, source_dir: str):
 QUALITY = "quality"
 
 
+def _staged_or_error(stage) -> Callable[[], DataFrame]:
+    """Stage one table now; if that fails, return a builder that raises when the suite runs."""
+    try:
+        table = stage()
+    except Exception as error:  # the suite that needs this table reports the failure
+        def failed() -> DataFrame:
+            raise error
+        return failed
+    return lambda: table
+
+
 def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
-    """Stage everything, run all 41 checks and write the ``quality.report`` table; returns it."""
+    """Stage everything, run all 41 checks and write the ``quality.report`` table; returns it.
+
+    Each table is staged on its own: when one cannot be staged, the suites
+    that need it report a ``suite_error`` row and the others still run.
+    """
     wh = _warehouse(spark, warehouse, "quality-report")
-    s = stage_all(wh, RawTables.read(spark, source_dir), run_ts)
-    report = Q.quality_report(spark, Q.standard_suites(s.customers, s.loans, s.installments, s.payments))
-    wh.commit(QUALITY, "report", report, Q.REPORT_SCHEMA)
+    raw = RawTables.read(spark, source_dir)
+    customers = _staged_or_error(lambda: G.stage_customers(wh, raw.customers, run_ts))
+    loans = _staged_or_error(lambda: G.stage_loans(wh, raw.loans, run_ts))
+    installments = _staged_or_error(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts))
+    payments = _staged_or_error(lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts))
+    suites = [
+        ("customers", lambda: Q.customers_suite(customers())),
+        ("loans", lambda: Q.loans_suite(loans())),
+        ("installments", lambda: Q.installments_suite(installments())),
+        ("payments", lambda: Q.payments_suite(payments())),
+        ("cross_table", lambda: Q.referential_integrity(loans(), installments(), payments())
+         .unionByName(Q.temporal_consistency(payments(), loans()))),
+    ]
+    wh.commit(QUALITY, "report", Q.quality_report(spark, suites), Q.REPORT_SCHEMA)
     return wh.read(QUALITY, "report")
 
 
 def quality_gate(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
-    """Pass/fail verdict over the quality report; status 1 also when staging cannot be read."""
+    """Pass/fail verdict over the quality report; status 1 also when the landed tables cannot be read."""
     try:
         report = quality_report(spark, source_dir, run_ts, warehouse)
         return spark.createDataFrame(Q.quality_gate(report).collect(), Q.unreadable_gate(spark).schema)
-    except Exception:  # unreadable staging is a failed gate, not a crash
+    except Exception:  # unreadable input is a failed gate, not a crash
         return Q.unreadable_gate(spark)
 
 
