@@ -410,6 +410,12 @@ def approx_principal_quantiles(spark: SparkSession, source_dir: str):
     return R.approx_principal_quantiles(s.loans, s.customers)
 
 
+def collections_vs_schedule(spark: SparkSession, source_dir: str):
+    """Cash settled per month against the amounts scheduled to fall due, per product."""
+    s = staged_view(spark, source_dir)
+    return R.collections_vs_schedule(s.loans, s.installments, s.payments)
+
+
 def approx_paying_loans_daily(spark: SparkSession, source_dir: str):
     """Settled payments and approximate distinct paying loans per day."""
     return R.approx_paying_loans_daily(staged_view(spark, source_dir).payments)

@@ -161,3 +161,32 @@ def approx_paying_loans_daily(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.approx_count_distinct("loan_id", DISTINCT_RSD).cast("double").alias("paying_loans"),
     )
+
+
+# ------------------------------------------------------ cash against schedule
+def collections_vs_schedule(loans: DataFrame, installments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month and product: amounts scheduled to fall due, cash settled, and the ratio.
+
+    Scheduled amounts are staged installments' ``total_due`` by due month;
+    collections are settled payments of staged installments by payment month,
+    attributed to the product of the installment's loan (a payment names its
+    installment, not always the right loan).  Both sides are aggregated to
+    (month, product) before the outer join, so the join moves one row per group.
+    """
+    products = loans.select("loan_id", "product_type")
+    inst = installments.join(products, "loan_id", "left")
+    due = inst.groupBy(F.date_format("due_date", "yyyy-MM").alias("month"), "product_type").agg(
+        _money_sum("total_due").alias("scheduled_due"))
+    paid_rows = settled(payments).groupBy("installment_id", F.date_format("payment_date", "yyyy-MM").alias("month")
+                                          ).agg(F.sum("payment_amount").alias("amount"))
+    paid = (paid_rows.join(inst.select("installment_id", "product_type"), "installment_id", "inner")
+            .groupBy(F.col("month").alias("_month"), F.col("product_type").alias("_product"))
+            .agg(_money_sum("amount").alias("collected")))
+    both = due.join(paid, [F.col("month").eqNullSafe(F.col("_month")),
+                           F.col("product_type").eqNullSafe(F.col("_product"))], "full_outer")
+    return both.select(
+        F.coalesce("month", "_month").alias("month"),
+        F.coalesce("product_type", "_product").alias("product_type"),
+        F.coalesce("scheduled_due", F.lit(0).cast("decimal(38,2)")).alias("scheduled_due"),
+        F.coalesce("collected", F.lit(0).cast("decimal(38,2)")).alias("collected"),
+    ).withColumn("collected_pct", pct("collected", "scheduled_due"))
