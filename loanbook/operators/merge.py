@@ -30,11 +30,17 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 def upsert_newest(target: DataFrame, source: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Upsert that never replaces a row by one that sorts later under ``order``.
 
-    Both sides are put together and the first row per key under ``order`` wins,
-    so versions may arrive in any order and a replayed batch changes nothing.
+    Only the keys present in ``source`` are re-ranked: their target rows and
+    the source rows are put together and the first row per key under ``order``
+    wins; every other target row passes through untouched.  Versions may
+    arrive in any order, and a replayed batch changes nothing.  The semi- and
+    anti-join need only the batch keys, which adaptive execution broadcasts
+    when a batch is small, so the target is scanned but not shuffled.
     """
-    both = target.unionByName(source.select(*target.columns))
-    return first_per_key(both, key, order)
+    keys = source.select(key).distinct()
+    contested = target.join(keys, on=key, how="left_semi").unionByName(source.select(*target.columns))
+    untouched = target.join(keys, on=key, how="left_anti")
+    return untouched.unionByName(first_per_key(contested, key, order))
 
 
 def require_not_null(df: DataFrame, key: str, table: str, carrier: str | None = None) -> DataFrame:
