@@ -1,10 +1,9 @@
 """Portfolio and collections reports over the staging tables and installment balances.
 
 Each report is one grouped aggregate or filter over staged data (or over a
-dataset of ``plans.analytics``).  Approximate reports use Spark's mergeable
-sketches -- ``percentile_approx`` (a quantile summary) and
-``approx_count_distinct`` (HyperLogLog++) -- whose partial states combine across
-tasks, so a hot group never has to be sorted or deduplicated in one place.
+dataset of ``plans.analytics``).  Approximate quantiles use Spark's mergeable
+quantile summary (``percentile_approx``), whose partial states combine across
+tasks, so a hot group never has to be sorted in one place.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from loanbook.functions.numeric import pct
 
 # Relative rank error of the approximate quantiles: 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def settled(payments: DataFrame) -> DataFrame:
@@ -156,10 +153,16 @@ def approx_principal_quantiles(loans: DataFrame, customers: DataFrame) -> DataFr
 
 
 def approx_paying_loans_daily(payments: DataFrame) -> DataFrame:
-    """Per payment day: settled payments (exact) and distinct paying loans (HyperLogLog++ estimate)."""
+    """Per payment day: settled payments and distinct paying loans (non-NULL loan_id).
+
+    The distinct count is exact.  A HyperLogLog++ sketch misses small days by
+    more than 5% (15 for 16 loans was seen), while Spark plans an exact
+    distinct count as two aggregations -- by (day, loan), then by day -- each
+    combined map-side, so it scales like the sketch without its error.
+    """
     return settled(payments).groupBy("payment_date").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.approx_count_distinct("loan_id", DISTINCT_RSD).cast("double").alias("paying_loans"),
+        F.countDistinct("loan_id").cast("double").alias("paying_loans"),
     )
 
 
