@@ -44,21 +44,11 @@ def utc_instant(value: dt.datetime | str) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
-def epoch_timestamp() -> Column:
-    """1970-01-01 00:00:00 UTC, the watermark of an empty table."""
-    return F.lit(EPOCH)
-
-
 def cohort_month(date: Column | str) -> Column:
     """Origination cohort as ``yyyy-MM``; NULL for a NULL date."""
     return F.date_format(_col(date), "yyyy-MM")
 
 
-def days_between(later: Column, earlier: Column | str) -> Column:
-    """Signed number of days from ``earlier`` to ``later``."""
-    return F.datediff(later, _col(earlier))
-
-
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

@@ -44,17 +44,7 @@ def pct(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     return round_ratio(part, whole, places=places, scale=100)
 
 
-def exact_avg(total: Column | str, count: Column | str, places: int = 1) -> Column:
-    """Mean of integers from their sum and count, rounded half away from zero, as double."""
-    return round_ratio(total, count, places=places, operand_type="decimal(38,0)")
-
-
 def floor_at_zero(col: Column | str) -> Column:
     """``max(col, 0)`` that keeps NULL (Spark's ``greatest`` would skip a NULL)."""
     c = _col(col)
     return F.when(c.isNotNull(), F.greatest(c, F.lit(0)))
-
-
-def sum_or_zero(col: Column | str) -> Column:
-    """Aggregate sum that is 0, not NULL, over no rows."""
-    return F.coalesce(F.sum(_col(col)), F.lit(0))

@@ -16,6 +16,7 @@ Parameters shared by many jobs:
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +66,10 @@ def _warehouse(spark: SparkSession, warehouse: Warehouse | None, purpose: str) -
 
 
 def stage_all(warehouse: Warehouse, raw: RawTables, run_ts=None) -> Staged:
-    """Upsert the four staging tables: three in full, payments from the watermark."""
-    return Staged(
-        customers=G.stage_customers(warehouse, raw.customers, run_ts),
-        loans=G.stage_loans(warehouse, raw.loans, run_ts),
-        installments=G.stage_installments(warehouse, raw.installments, raw.loans, run_ts),
-        payments=G.stage_payments(warehouse, raw.payments, raw.installments, run_ts),
-    )
+    """Upsert the four staging tables (concurrently) and return them as written."""
+    PL.stage_everything(warehouse, raw, run_ts)
+    return Staged(**{name: warehouse.read(G.STAGING, name)
+                     for name in ("customers", "loans", "installments", "payments")})
 
 
 # -------------------------------------------------------------------- staging
@@ -239,14 +237,14 @@ def payments_before_origination(spark: SparkSession, source_dir: str):
 QUALITY = "quality"
 
 
-def _staged_or_error(stage) -> Callable[[], DataFrame]:
-    """Stage one table now; if that fails, return a builder that raises when the suite runs."""
-    try:
-        table = stage()
-    except Exception as error:  # the suite that needs this table reports the failure
+def _builder(future: Future) -> Callable[[], DataFrame]:
+    """A suite input: the staged table, or a builder that raises the load's error when the suite runs."""
+    error = future.exception()
+    if error is not None:
         def failed() -> DataFrame:
             raise error
         return failed
+    table = future.result()
     return lambda: table
 
 
@@ -258,10 +256,12 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse:
     """
     wh = _warehouse(spark, warehouse, "quality-report")
     raw = RawTables.read(spark, source_dir)
-    customers = _staged_or_error(lambda: G.stage_customers(wh, raw.customers, run_ts))
-    loans = _staged_or_error(lambda: G.stage_loans(wh, raw.loans, run_ts))
-    installments = _staged_or_error(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts))
-    payments = _staged_or_error(lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts))
+    with ThreadPoolExecutor(max_workers=4) as pool:  # independent loads, run as concurrent jobs
+        loads = [pool.submit(G.stage_customers, wh, raw.customers, run_ts),
+                 pool.submit(G.stage_loans, wh, raw.loans, run_ts),
+                 pool.submit(G.stage_installments, wh, raw.installments, raw.loans, run_ts),
+                 pool.submit(G.stage_payments, wh, raw.payments, raw.installments, run_ts)]
+    customers, loans, installments, payments = (_builder(load) for load in loads)
     suites = [
         ("customers", lambda: Q.customers_suite(customers())),
         ("loans", lambda: Q.loans_suite(loans())),

@@ -10,6 +10,7 @@ tables, so their order among themselves does not matter.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,12 +46,22 @@ def raw_layer(warehouse: Warehouse) -> RawTables:
     return RawTables(**{name: warehouse.read_raw(name, schema) for name, schema in S.RAW_SCHEMAS.items()})
 
 
+def stage_everything(warehouse: Warehouse, raw: RawTables, run_ts=None) -> None:
+    """Upsert the four staging tables as concurrent Spark jobs (each reads only raw tables)."""
+    loads = [
+        lambda: G.stage_customers(warehouse, raw.customers, run_ts),
+        lambda: G.stage_loans(warehouse, raw.loans, run_ts),
+        lambda: G.stage_installments(warehouse, raw.installments, raw.loans, run_ts),
+        lambda: G.stage_payments(warehouse, raw.payments, raw.installments, run_ts),
+    ]
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        for future in [pool.submit(load) for load in loads]:
+            future.result()
+
+
 def refresh_portfolio(warehouse: Warehouse, raw: RawTables, as_of=None, run_ts=None) -> DataFrame:
     """Stage, rebuild the marts and publish the views; one row per produced object with its row count."""
-    G.stage_customers(warehouse, raw.customers, run_ts)
-    G.stage_loans(warehouse, raw.loans, run_ts)
-    G.stage_installments(warehouse, raw.installments, raw.loans, run_ts)
-    G.stage_payments(warehouse, raw.payments, raw.installments, run_ts)
+    stage_everything(warehouse, raw, run_ts)
     A.build_marts(warehouse)
     views = A.publish_views(warehouse, as_of)
     objects = [(f"staging.{name}", warehouse.table_name(G.STAGING, name))
