@@ -16,7 +16,7 @@ A suite is a list of rules over one table.  Every rule gives one report row:
 the violating rows, ascending.  All staged rows are checked, invalid ones too.
 
 How it runs: the row rules of a suite are evaluated in one aggregate pass
-(partial aggregates, one row to the driver's plan), uniqueness in one grouping
+(partial aggregates, one result row), uniqueness in one grouping
 by the checked column, and samples by numbering the distinct (rule, key) pairs
 of violating rows within each rule and keeping the first ten -- a per-task
 group limit before the shuffle, so no rule ever gathers all of its violators in
