@@ -16,7 +16,6 @@ Parameters shared by many jobs:
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,8 +109,8 @@ def daily_disbursements(spark: SparkSession, source_dir: str, run_ts=None, wareh
     """Stage customers and loans, then rebuild the ``analytics.daily_disbursements`` mart."""
     wh = _warehouse(spark, warehouse, "daily-disbursements")
     raw = RawTables.read(spark, source_dir)
-    G.stage_customers(wh, raw.customers, run_ts)
-    G.stage_loans(wh, raw.loans, run_ts)
+    PL.run_concurrently(lambda: G.stage_customers(wh, raw.customers, run_ts),
+                        lambda: G.stage_loans(wh, raw.loans, run_ts))
     t = A.staging_names(wh)
     wh.commit(A.ANALYTICS, "daily_disbursements", spark.sql(A.daily_disbursements_sql(t["loans"], t["customers"])))
     return wh.read(A.ANALYTICS, "daily_disbursements")
@@ -121,8 +120,8 @@ def daily_collections(spark: SparkSession, source_dir: str, run_ts=None, warehou
     """Stage installments and payments, then rebuild the ``analytics.daily_collections`` mart."""
     wh = _warehouse(spark, warehouse, "daily-collections")
     raw = RawTables.read(spark, source_dir)
-    G.stage_installments(wh, raw.installments, raw.loans, run_ts)
-    G.stage_payments(wh, raw.payments, raw.installments, run_ts)
+    PL.run_concurrently(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts),
+                        lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts))
     t = A.staging_names(wh)
     wh.commit(A.ANALYTICS, "daily_collections", spark.sql(A.daily_collections_sql(t["payments"], t["installments"])))
     return wh.read(A.ANALYTICS, "daily_collections")
@@ -237,15 +236,17 @@ def payments_before_origination(spark: SparkSession, source_dir: str):
 QUALITY = "quality"
 
 
-def _builder(future: Future) -> Callable[[], DataFrame]:
-    """A suite input: the staged table, or a builder that raises the load's error when the suite runs."""
-    error = future.exception()
-    if error is not None:
-        def failed() -> DataFrame:
-            raise error
-        return failed
-    table = future.result()
-    return lambda: table
+def _staged_or_error(load: Callable[[], DataFrame]) -> Callable[[], Callable[[], DataFrame]]:
+    """Run a load; return a suite input that yields its table or raises its error when the suite runs."""
+    def run() -> Callable[[], DataFrame]:
+        try:
+            table = load()
+        except Exception as error:  # the suite that needs this table reports the failure
+            def failed() -> DataFrame:
+                raise error
+            return failed
+        return lambda: table
+    return run
 
 
 def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
@@ -256,12 +257,12 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse:
     """
     wh = _warehouse(spark, warehouse, "quality-report")
     raw = RawTables.read(spark, source_dir)
-    with ThreadPoolExecutor(max_workers=4) as pool:  # independent loads, run as concurrent jobs
-        loads = [pool.submit(G.stage_customers, wh, raw.customers, run_ts),
-                 pool.submit(G.stage_loans, wh, raw.loans, run_ts),
-                 pool.submit(G.stage_installments, wh, raw.installments, raw.loans, run_ts),
-                 pool.submit(G.stage_payments, wh, raw.payments, raw.installments, run_ts)]
-    customers, loans, installments, payments = (_builder(load) for load in loads)
+    customers, loans, installments, payments = PL.run_concurrently(
+        _staged_or_error(lambda: G.stage_customers(wh, raw.customers, run_ts)),
+        _staged_or_error(lambda: G.stage_loans(wh, raw.loans, run_ts)),
+        _staged_or_error(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts)),
+        _staged_or_error(lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts)),
+    )
     suites = [
         ("customers", lambda: Q.customers_suite(customers())),
         ("loans", lambda: Q.loans_suite(loans())),

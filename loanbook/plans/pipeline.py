@@ -10,6 +10,7 @@ tables, so their order among themselves does not matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -46,17 +47,21 @@ def raw_layer(warehouse: Warehouse) -> RawTables:
     return RawTables(**{name: warehouse.read_raw(name, schema) for name, schema in S.RAW_SCHEMAS.items()})
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs; results in order, the first error raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [future.result() for future in futures]
+
+
 def stage_everything(warehouse: Warehouse, raw: RawTables, run_ts=None) -> None:
     """Upsert the four staging tables as concurrent Spark jobs (each reads only raw tables)."""
-    loads = [
+    run_concurrently(
         lambda: G.stage_customers(warehouse, raw.customers, run_ts),
         lambda: G.stage_loans(warehouse, raw.loans, run_ts),
         lambda: G.stage_installments(warehouse, raw.installments, raw.loans, run_ts),
         lambda: G.stage_payments(warehouse, raw.payments, raw.installments, run_ts),
-    ]
-    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        for future in [pool.submit(load) for load in loads]:
-            future.result()
+    )
 
 
 def refresh_portfolio(warehouse: Warehouse, raw: RawTables, as_of=None, run_ts=None) -> DataFrame:
