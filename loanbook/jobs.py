@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,21 +44,31 @@ class Staged:
     payments: DataFrame
 
 
-def staged_view(spark: SparkSession, source_dir: str, run_ts=None) -> Staged:
+class StagedView:
     """Staging as a first full load would produce it, derived lazily from the raw files.
 
     Equal to upserting every entity into an empty staging layer; nothing is
-    written.  A NULL payment_id among eligible payments fails here, as it
-    fails the load.
+    written.  Staged payments are checked when first used: a NULL payment_id
+    among eligible payments fails there, as it fails the load, while reports
+    that never read payments are unaffected.
     """
-    raw = RawTables.read(spark, source_dir)
-    G.assert_payment_keys(raw.payments, raw.installments)
-    return Staged(
-        customers=G.clean_customers(raw.customers, run_ts),
-        loans=G.clean_loans(raw.loans, run_ts),
-        installments=G.clean_installments(raw.installments, raw.loans, run_ts),
-        payments=G.clean_payments(G.eligible_payments(raw.payments, raw.installments), run_ts),
-    )
+
+    def __init__(self, spark: SparkSession, source_dir: str, run_ts=None) -> None:
+        self._raw = RawTables.read(spark, source_dir)
+        self._run_ts = run_ts
+        self.customers = G.clean_customers(self._raw.customers, run_ts)
+        self.loans = G.clean_loans(self._raw.loans, run_ts)
+        self.installments = G.clean_installments(self._raw.installments, self._raw.loans, run_ts)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        G.assert_payment_keys(self._raw.payments, self._raw.installments)
+        return G.clean_payments(G.eligible_payments(self._raw.payments, self._raw.installments), self._run_ts)
+
+
+def staged_view(spark: SparkSession, source_dir: str, run_ts=None) -> StagedView:
+    """The four staging tables derived lazily from the landing folder (see ``StagedView``)."""
+    return StagedView(spark, source_dir, run_ts)
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None, purpose: str) -> Warehouse:
