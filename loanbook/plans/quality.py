@@ -27,6 +27,7 @@ way.  Only the final report, one row per rule, is collected.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -316,18 +317,23 @@ def suite_error_row(suite: str) -> tuple:
     return (suite, "suite_error", None, False, None, None, [])
 
 
+def _evaluate(name: str, build: Callable[[], DataFrame]) -> list[tuple]:
+    try:
+        return [tuple(r) for r in build().collect()]
+    except Exception:  # a suite that cannot run is reported, not raised
+        return [suite_error_row(name)]
+
+
 def quality_report(spark: SparkSession, suites: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
     """Run every suite, even when one fails, and put all results in one table.
 
-    Each suite is evaluated on its own (its report rows are few), so a suite
-    that raises contributes one ``suite_error`` row and the others still run.
+    Each suite is evaluated on its own, as a concurrent Spark job (its report
+    rows are few), so a suite that raises contributes one ``suite_error`` row
+    and the others still run.
     """
-    rows: list = []
-    for name, build in suites:
-        try:
-            rows.extend(tuple(r) for r in build().collect())
-        except Exception:  # a suite that cannot run is reported, not raised
-            rows.append(suite_error_row(name))
+    with ThreadPoolExecutor(max_workers=max(1, len(suites))) as pool:
+        results = [pool.submit(_evaluate, name, build) for name, build in suites]
+    rows = [row for result in results for row in result.result()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
