@@ -49,7 +49,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it, so every executor sees
-    them and lineage can be cut by writing and reading back.
+    them and lineage can be cut by writing and reading back.  Without that
+    setting the session's checkpoint folder is used, then its SQL warehouse
+    folder (``spark.sql.warehouse.dir``), the other place the cluster names
+    for shared table data.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,7 +60,7 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 class Warehouse:
