@@ -37,10 +37,10 @@ from loanbook.sources.warehouse import Warehouse
 
 # -------------------------------------------------------------- batch loads
 def load_before(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
-                cut: dt.datetime | str | None, run_ts=None) -> DataFrame:
+                cut: dt.datetime | str | None, run_ts=None, watermark: dt.datetime | None = None) -> DataFrame:
     """One incremental load that sees only raw payments ingested before ``cut`` (all when None)."""
     visible = raw_payments if cut is None else raw_payments.where(F.col("loaded_at") < F.lit(utc_instant(cut)))
-    return G.stage_payments(warehouse, visible, raw_installments, run_ts)
+    return G.stage_payments(warehouse, visible, raw_installments, run_ts, watermark)
 
 
 def resume_payment_load(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
@@ -107,7 +107,7 @@ def load_and_refresh(warehouse: Warehouse, raw_payments: DataFrame, raw_installm
     """One incremental payment load followed by the refresh of the dates it touched."""
     mark = G.current_watermark(warehouse)
     before = warehouse.read_or_empty(G.STAGING, "payments", S.STG_PAYMENTS)
-    after = load_before(warehouse, raw_payments, raw_installments, cut, run_ts)
+    after = load_before(warehouse, raw_payments, raw_installments, cut, run_ts, mark)
     written = after.where(F.col("raw_loaded_at") > F.lit(mark))
     return refresh_collections(warehouse, affected_dates(before, written))
 

@@ -231,14 +231,16 @@ def current_watermark(warehouse: Warehouse) -> dt.datetime:
 
 
 def stage_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
-                   run_ts=None) -> DataFrame:
+                   run_ts=None, watermark: dt.datetime | None = None) -> DataFrame:
     """Load raw payments newer than the staged watermark and upsert them by payment_id.
 
-    A NULL payment_id among the eligible rows fails the load and leaves the
-    target unchanged.  When nothing is newer than the watermark the table is
-    left as it is, so a rerun changes nothing.
+    ``watermark`` is the value ``current_watermark`` just derived from this
+    target, when the caller already has it.  A NULL payment_id among the
+    eligible rows fails the load and leaves the target unchanged.  When
+    nothing is newer than the watermark the table is left as it is, so a rerun
+    changes nothing.
     """
-    mark = current_watermark(warehouse)
+    mark = watermark if watermark is not None else current_watermark(warehouse)
     # Cheap probe first: a filter on the raw scan alone (pushed to Parquet, so
     # row groups below the mark are skipped) tells whether anything can be new.
     if raw_payments.where((F.col("loaded_at") > F.lit(mark)) & (F.col("payment_amount") > 0)).isEmpty():
