@@ -89,3 +89,12 @@ def test_identical_features_share_a_score(spark, data_dir):
     spread = (features.join(scores, "loan_id").groupBy(*cols)
               .agg((F.max("default_score") - F.min("default_score")).alias("spread")))
     assert spread.where("spread > 0.05").count() == 0
+
+
+def test_amortization_reproduces_the_staged_schedules(spark, data_dir):
+    # Loans whose latest version changed the principal keep the old schedule, so most, not all, match.
+    schedule = jobs.amortization_schedule(spark, f"{data_dir}/sf0.01").where(
+        F.col("scheduled_principal_due").isNotNull())
+    matched = schedule.where((F.abs(F.col("principal") - F.col("scheduled_principal_due")) <= 0.01)
+                             & (F.abs(F.col("interest") - F.col("scheduled_interest_due")) <= 0.01))
+    assert matched.count() >= 0.9 * schedule.count()
