@@ -12,16 +12,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("reference_sql")
+from loanbook.functions.text import TITLE_CASE_DELIMITERS, UNICODE_SPACE_CLASS
 
-# Unicode White_Space characters as a regular-expression class body.
-_WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# Punctuation after which title case starts a new word, escaped for a class body.
-_DELIMITERS = r"\[\]{}()/|\\<>!?@" + '"' + r"\^#$&~_,.:;*%+\-"
+SQL_DIR = Path(__file__).with_name("reference_sql")
 
 
 def _expand(text: str) -> str:
-    return text.replace("[WS]", f"[{_WHITE_SPACE}]").replace("[DL]", f"[{_WHITE_SPACE}{_DELIMITERS}]")
+    """Fill the ``[WS]`` (whitespace) and ``[DL]`` (whitespace or delimiter) classes in.
+
+    The whitespace class is written in a syntax both Java and RE2 read.
+    """
+    spaces = UNICODE_SPACE_CLASS[1:-1]
+    delimiters = "".join("\\" + ch for ch in TITLE_CASE_DELIMITERS)
+    return text.replace("[WS]", f"[{spaces}]").replace("[DL]", f"[{spaces}{delimiters}]")
 
 
 def staging_prelude() -> str:
