@@ -98,3 +98,14 @@ def test_views_read_current_staging(spark, tmp_path):
                                  "loan_status": "DEFAULT"}])
     G.stage_loans(wh, more)
     assert spark.table(view).first()["loan_count"] == 2
+
+
+def test_daily_replay_matches_loading_day_by_day_on_real_payments(spark, data_dir, tmp_path):
+    src = RawTables.read(spark, f"{data_dir}/sf0.001")
+    report = I.replay_daily_payment_loads(src.payments, src.installments).orderBy("load_day").limit(8).collect()
+    days = [r["load_day"] for r in report]
+    wh = Warehouse.fresh(spark, "replay", root=str(tmp_path))
+    literal = I.replay_by_loading(spark, wh, src.payments, src.installments, days)
+    assert [tuple(r)[2:] for r in report] == [r[2:] for r in literal]
+    assert ([r["high_watermark"].astimezone(dt.timezone.utc) for r in report]
+            == [w.astimezone(dt.timezone.utc) for _, w, *_ in literal])
