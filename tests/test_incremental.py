@@ -109,3 +109,19 @@ def test_daily_replay_matches_loading_day_by_day_on_real_payments(spark, data_di
     assert [tuple(r)[2:] for r in report] == [r[2:] for r in literal]
     assert ([r["high_watermark"].astimezone(dt.timezone.utc) for r in report]
             == [w.astimezone(dt.timezone.utc) for _, w, *_ in literal])
+
+
+def test_ingest_rejects_a_file_whose_types_drift(spark, tmp_path):
+    import pytest
+
+    from loanbook import jobs
+
+    landing = f"{tmp_path}/landing"
+    for name in ("customers", "loans", "installments", "payments"):
+        rows = raw(spark, name, [])
+        if name == "loans":  # term_months landed as text: does not fit bigint
+            rows = spark.createDataFrame([("L1", "twelve")], "loan_id string, term_months string")
+        rows.write.parquet(f"{landing}/{name}.parquet")
+    wh = Warehouse.fresh(spark, "ingest", root=str(tmp_path))
+    with pytest.raises(Exception, match="term_months"):
+        jobs.ingest_raw_tables(spark, landing, warehouse=wh).collect()
