@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from loanbook.functions.text import TITLE_CASE_DELIMITERS, title_case, trim_unicode
 
