@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import EPOCH, utc_day, utc_instant
@@ -80,22 +80,38 @@ def changed_installments(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select("installment_id")
 
 
+def _on_dates(col: str, dates: list) -> Column:
+    """Filter for ``col`` in ``dates`` (a NULL in ``dates`` selects NULL dates).
+
+    Plain ``IN`` / ``IS NULL`` so that the filter reaches the Parquet scan;
+    it is NULL, not FALSE, for other NULL dates, so negate it with ``_off_dates``.
+    """
+    known = [d for d in dates if d is not None]
+    match = F.col(col).isin(known) if known else F.lit(False)
+    return match | F.col(col).isNull() if None in dates else match
+
+
+def _off_dates(col: str, dates: list) -> Column:
+    """Filter for ``col`` not in ``dates``, keeping NULL dates unless ``dates`` holds a NULL."""
+    return ~F.coalesce(_on_dates(col, dates), F.lit(False))
+
+
 def refresh_collections(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
     """Recompute the ``daily_collections`` rows of ``dates`` from current staging; keep the others.
 
-    The affected dates are few (one row per day at most) and are joined with
-    null-safe equality, so a NULL payment date is refreshed too.
+    The affected dates are collected (at most one per calendar day, so their
+    number is bounded by the calendar, not by the data) and become a literal
+    filter that reaches the Parquet scan; staged payments are written sorted
+    by payment date, so row groups of untouched dates are skipped.
     """
     spark = warehouse.spark
-    payments = warehouse.read(G.STAGING, "payments")
+    touched = [r[0] for r in dates.collect()]
+    payments = warehouse.read(G.STAGING, "payments").where(_on_dates("payment_date", touched))
     installments = warehouse.read(G.STAGING, "installments")
-    keys = dates.select(F.col("payment_date").alias("_date"))
-    in_scope = payments.join(keys, payments["payment_date"].eqNullSafe(keys["_date"]), "left_semi")
-    fresh = A.daily_collections(spark, in_scope, installments)
+    fresh = A.daily_collections(spark, payments, installments)
     if warehouse.exists(A.ANALYTICS, "daily_collections"):
         stored = warehouse.read(A.ANALYTICS, "daily_collections")
-        kept = stored.join(keys, stored["collection_date"].eqNullSafe(keys["_date"]), "left_anti")
-        mart = kept.unionByName(fresh)
+        mart = stored.where(_off_dates("collection_date", touched)).unionByName(fresh)
     else:
         mart = fresh
     warehouse.commit(A.ANALYTICS, "daily_collections", mart)

@@ -193,6 +193,9 @@ def high_watermark(staged_payments: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ upserting jobs
 STAGING = "staging"
+# Staged payments are read by payment date (collections, refreshes of touched dates), so
+# each file is written sorted by it and date filters skip most row groups.
+CLUSTER_BY = {"payments": ("payment_date",)}
 
 
 def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
@@ -201,7 +204,7 @@ def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     # A table never written merges into an empty frame; the commit creates it.
     target = warehouse.read_or_empty(STAGING, name, schema)
     merged = require_not_null(upsert(target, source, key), key, f"staging.{name}")
-    warehouse.commit(STAGING, name, merged, schema)
+    warehouse.commit(STAGING, name, merged, schema, CLUSTER_BY.get(name, ()))
     return warehouse.read(STAGING, name)
 
 

@@ -165,15 +165,21 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(found[1])
 
-    def commit(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None) -> str:
+    def commit(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None,
+               cluster_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the next version of a table and make it current.
 
-        A failing write never becomes current, so the table stays unchanged.
+        ``cluster_by`` sorts rows within each output file (a local sort, no
+        shuffle), so Parquet row-group statistics cover narrow ranges of those
+        columns and filters on them skip row groups.  A failing write never
+        becomes current, so the table stays unchanged.
         """
         previous = self.current(layer, name)
         version = 0 if previous is None else previous[0] + 1
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         data = conform(df, schema) if schema is not None else df
+        if cluster_by:
+            data = data.sortWithinPartitions(*cluster_by)
         data.write.mode("errorifexists").parquet(folder)
         self._current[(layer, name)] = (version, folder)
         self._schemas[(layer, name)] = data.schema

@@ -125,3 +125,19 @@ def test_ingest_rejects_a_file_whose_types_drift(spark, tmp_path):
     wh = Warehouse.fresh(spark, "ingest", root=str(tmp_path))
     with pytest.raises(Exception, match="term_months"):
         jobs.ingest_raw_tables(spark, landing, warehouse=wh).collect()
+
+
+def test_refresh_keeps_an_untouched_null_date(spark, tmp_path):
+    loans = raw(spark, "loans", [{"loan_id": "L1", "term_months": 3, "origination_date": "2025-01-01"}])
+    inst = raw(spark, "installments", [{"installment_id": "I1", "loan_id": "L1", "installment_number": 1,
+                                        "due_date": "2025-02-01", "principal_due": 10, "interest_due": 1}])
+    pays = raw(spark, "payments", [
+        {"payment_id": "P1", "installment_id": "I1", "payment_amount": 5, "payment_date": None,
+         "payment_status": "CONFIRMED", "loaded_at": "2025-01-10T02:00:00"},
+        {"payment_id": "P2", "installment_id": "I1", "payment_amount": 6, "payment_date": "2025-02-03",
+         "payment_status": "CONFIRMED", "loaded_at": "2025-03-10T02:00:00"}])
+    wh = Warehouse.fresh(spark, "nulldate", root=str(tmp_path))
+    G.stage_installments(wh, inst, loans)
+    mart = I.load_in_batches(wh, pays, inst, ["2025-02-01T00:00:00+00:00"])
+    full = A.daily_collections(spark, wh.read("staging", "payments"), wh.read("staging", "installments"))
+    assert _same(mart, full, full.columns) and mart.count() == 2
