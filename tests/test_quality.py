@@ -63,3 +63,11 @@ def test_report_survives_a_failing_suite_and_gate_counts_everything(spark):
     assert rows[("broken", "suite_error")]["passed"] is False and rows[("ok", "row_count")]["passed"]
     gate = Q.quality_gate(report).first()
     assert (gate["passed_checks"], gate["failed_checks"], gate["status"]) == (1, 1, 1)
+
+
+def test_command_line_gate_returns_the_status(spark, data_dir, tmp_path):
+    from loanbook import cli
+
+    status = cli.main(["gate", f"{data_dir}/sf0.001", "--warehouse", str(tmp_path / "wh")])
+    assert status == 1  # the landed data breaks several rules (NULL customer ids of loans, orphans)
+    assert cli.main(["gate", str(tmp_path / "missing")]) == 1
