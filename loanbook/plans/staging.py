@@ -228,9 +228,9 @@ def current_watermark(warehouse: Warehouse) -> dt.datetime:
     """The watermark derived from the staged payments table (epoch when absent or empty)."""
     if not warehouse.exists(STAGING, "payments"):
         return EPOCH
-    value = high_watermark(warehouse.read(STAGING, "payments")).first()[0]
-    # Collected timestamps are naive local times of this process; make them UTC instants.
-    return value.astimezone(dt.timezone.utc)
+    # Microseconds since the epoch, so the instant is exact whatever the local time zone.
+    micros = warehouse.read(STAGING, "payments").agg(F.max(F.unix_micros("raw_loaded_at"))).first()[0]
+    return EPOCH if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def stage_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
