@@ -297,27 +297,27 @@ def quality_gate(spark: SparkSession, source_dir: str, run_ts=None, warehouse: W
 
 # ---------------------------------------------------------------- profiles
 def exact_duplicate_rows(spark: SparkSession, source_dir: str):
-    """Rows, distinct rows and repeats of each raw table."""
+    """Rows, distinct rows and repeats of each raw table: how much reruns of the raw append duplicated."""
     return P.exact_duplicate_rows(RawTables.read(spark, source_dir))
 
 
 def raw_key_versions(spark: SparkSession, source_dir: str):
-    """Raw keys found in several rows, with their number of distinct versions."""
+    """Raw keys found in several rows, with their number of distinct versions: what deduplication resolves."""
     return P.raw_key_versions(RawTables.read(spark, source_dir))
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str):
-    """NULL counts of every column of the four raw tables."""
+    """NULL counts of every column of the four raw tables, to see where the landed data is incomplete."""
     return P.raw_null_profile(RawTables.read(spark, source_dir))
 
 
 def status_normalization(spark: SparkSession, source_dir: str):
-    """Raw loan and installment status spellings with their clean form and domain membership."""
+    """Raw status spellings with their clean form and domain membership: which spellings cleaning rescues."""
     return P.status_normalization(RawTables.read(spark, source_dir))
 
 
 def city_normalization(spark: SparkSession, source_dir: str):
-    """Raw city spellings with their cleaned form and row counts."""
+    """Raw city spellings with their cleaned form and row counts, to review the title-casing rule."""
     return P.city_normalization(RawTables.read(spark, source_dir).customers)
 
 
@@ -342,35 +342,35 @@ def rejected_payments(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 # ------------------------------------------------------------------ reports
 def invalid_staged_rows(spark: SparkSession, source_dir: str):
-    """Staged customers, loans and installments per validity flag."""
+    """Staged rows per validity flag: invalid rows stay in staging and only analytics hides them."""
     s = staged_view(spark, source_dir)
     return R.invalid_staged_rows(s.customers, s.loans, s.installments)
 
 
 def payment_loan_mismatch(spark: SparkSession, source_dir: str):
-    """Staged payments naming a different loan than the installment they pay."""
+    """Staged payments naming a different loan than the installment they pay (they still reduce its balance)."""
     s = staged_view(spark, source_dir)
     return R.payment_loan_mismatch(s.payments, s.installments)
 
 
 def loans_without_customer(spark: SparkSession, source_dir: str):
-    """Staged loans whose customer is missing from staging."""
+    """Staged loans whose customer is missing from staging, a gap the integrity checks do not cover."""
     s = staged_view(spark, source_dir)
     return R.loans_without_customer(s.loans, s.customers)
 
 
 def reversal_share_by_channel(spark: SparkSession, source_dir: str):
-    """Reversed and pending staged payments per payment channel."""
+    """Reversed and pending staged payments per channel, to spot channels whose collections do not settle."""
     return R.reversal_share_by_channel(staged_view(spark, source_dir).payments)
 
 
 def loan_payment_summary(spark: SparkSession, source_dir: str):
-    """Settled payments per loan named by the payments."""
+    """Settled payments per loan named by the payments: count, total, first and last dates."""
     return R.loan_payment_summary(staged_view(spark, source_dir).payments)
 
 
 def pending_payments(spark: SparkSession, source_dir: str, as_of=None):
-    """Staged payments still pending, with their age."""
+    """Staged payments still pending, with their age, for follow-up before they count as collected."""
     return R.pending_payments(staged_view(spark, source_dir).payments, as_of)
 
 
@@ -380,17 +380,17 @@ def _balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overpaid_installments(spark: SparkSession, source_dir: str):
-    """Staged installments paid beyond their amount due."""
+    """Staged installments paid beyond their amount due; the excess is not applied elsewhere."""
     return R.overpaid_installments(_balances(spark, source_dir))
 
 
 def overdue_unflagged_installments(spark: SparkSession, source_dir: str, as_of=None):
-    """Past-due installments with a balance that are not marked late."""
+    """Past-due installments with a balance that are not marked late, which status-based delinquency misses."""
     return R.overdue_unflagged_installments(_balances(spark, source_dir), as_of)
 
 
 def installment_status_summary(spark: SparkSession, source_dir: str):
-    """Staged installments by due month and status."""
+    """Staged installments by due month and status: counts, amounts due and remaining balances."""
     return R.installment_status_summary(_balances(spark, source_dir))
 
 
