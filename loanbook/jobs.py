@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.plans import analytics as A
 from loanbook.plans import incremental as I
-from loanbook.plans import pipeline as PL
+from loanbook.plans import refresh as RF
 from loanbook.plans import profiles as P
 from loanbook.plans import quality as Q
 from loanbook.plans import reports as R
@@ -77,7 +77,7 @@ def _warehouse(spark: SparkSession, warehouse: Warehouse | None, purpose: str) -
 
 def stage_all(warehouse: Warehouse, raw: RawTables, run_ts=None) -> Staged:
     """Upsert the four staging tables (concurrently) and return them as written."""
-    PL.stage_everything(warehouse, raw, run_ts)
+    RF.stage_everything(warehouse, raw, run_ts)
     return Staged(**{name: warehouse.read(G.STAGING, name)
                      for name in ("customers", "loans", "installments", "payments")})
 
@@ -120,7 +120,7 @@ def daily_disbursements(spark: SparkSession, source_dir: str, run_ts=None, wareh
     """Stage customers and loans, then rebuild the ``analytics.daily_disbursements`` mart."""
     wh = _warehouse(spark, warehouse, "daily-disbursements")
     raw = RawTables.read(spark, source_dir)
-    PL.run_concurrently(lambda: G.stage_customers(wh, raw.customers, run_ts),
+    RF.run_concurrently(lambda: G.stage_customers(wh, raw.customers, run_ts),
                         lambda: G.stage_loans(wh, raw.loans, run_ts))
     t = A.staging_names(wh)
     wh.commit(A.ANALYTICS, "daily_disbursements", spark.sql(A.daily_disbursements_sql(t["loans"], t["customers"])))
@@ -131,7 +131,7 @@ def daily_collections(spark: SparkSession, source_dir: str, run_ts=None, warehou
     """Stage installments and payments, then rebuild the ``analytics.daily_collections`` mart."""
     wh = _warehouse(spark, warehouse, "daily-collections")
     raw = RawTables.read(spark, source_dir)
-    PL.run_concurrently(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts),
+    RF.run_concurrently(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts),
                         lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts))
     t = A.staging_names(wh)
     wh.commit(A.ANALYTICS, "daily_collections", spark.sql(A.daily_collections_sql(t["payments"], t["installments"])))
@@ -268,7 +268,7 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse:
     """
     wh = _warehouse(spark, warehouse, "quality-report")
     raw = RawTables.read(spark, source_dir)
-    customers, loans, installments, payments = PL.run_concurrently(
+    customers, loans, installments, payments = RF.run_concurrently(
         _staged_or_error(lambda: G.stage_customers(wh, raw.customers, run_ts)),
         _staged_or_error(lambda: G.stage_loans(wh, raw.loans, run_ts)),
         _staged_or_error(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts)),
@@ -466,14 +466,14 @@ def incremental_daily_collections(spark: SparkSession, source_dir: str, cuts=DEF
 def ingest_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
     """Append the landed files to the raw layer with their declared schemas; raw row counts."""
     wh = _warehouse(spark, warehouse, "ingest-raw")
-    return PL.ingest_raw(wh, RawTables.read(spark, source_dir))
+    return RF.ingest_raw(wh, RawTables.read(spark, source_dir))
 
 
 def refresh_portfolio(spark: SparkSession, source_dir: str, as_of=None, run_ts=None,
                       warehouse: Warehouse | None = None):
     """Raw to staging to analytics in dependency order; row counts of the eight produced objects."""
     wh = _warehouse(spark, warehouse, "refresh-portfolio")
-    return PL.refresh_portfolio(wh, RawTables.read(spark, source_dir), as_of, run_ts)
+    return RF.refresh_portfolio(wh, RawTables.read(spark, source_dir), as_of, run_ts)
 
 
 # ------------------------------------------------------------ risk and schedules

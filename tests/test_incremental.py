@@ -1,4 +1,7 @@
-"""Incremental loads: batches equal one load, the daily replay equals running it, marts follow."""
+"""Incremental loads: batches equal one load, the daily replay equals running it, marts follow.
+
+Hand-built rows here (ids, amounts, dates) are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.plans import analytics as A
 from loanbook.plans import incremental as I
-from loanbook.plans import pipeline as PL
+from loanbook.plans import refresh as RF
 from loanbook.plans import staging as G
 from loanbook.sources.raw import RawTables
 from loanbook.sources.warehouse import Warehouse
@@ -69,12 +72,12 @@ def test_daily_replay_matches_loading_day_by_day(spark, warehouse):
 
 def test_ingest_appends_and_refresh_counts(spark, data_dir, tmp_path):
     src = RawTables.read(spark, f"{data_dir}/sf0.001")
-    wh = Warehouse.fresh(spark, "pipeline", root=str(tmp_path))
-    first = dict(PL.ingest_raw(wh, src).collect())
-    second = dict(PL.ingest_raw(wh, src).collect())
+    wh = Warehouse.fresh(spark, "whole-job", root=str(tmp_path))
+    first = dict(RF.ingest_raw(wh, src).collect())
+    second = dict(RF.ingest_raw(wh, src).collect())
     assert second == {k: 2 * v for k, v in first.items()}
-    counts = dict(PL.refresh_portfolio(wh, src, "2025-09-30", "2025-10-01T00:00:00").collect())
-    again = dict(PL.refresh_portfolio(wh, src, "2025-09-30", "2025-10-02T00:00:00").collect())
+    counts = dict(RF.refresh_portfolio(wh, src, "2025-09-30", "2025-10-01T00:00:00").collect())
+    again = dict(RF.refresh_portfolio(wh, src, "2025-09-30", "2025-10-02T00:00:00").collect())
     assert counts == again and len(counts) == 8
     assert counts["analytics.top_delinquent_loans"] <= 10
 
