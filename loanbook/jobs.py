@@ -458,8 +458,12 @@ def incremental_daily_collections(spark: SparkSession, source_dir: str, cuts=DEF
     """Load payments in ingest-ordered batches, refreshing only the affected dates of the collections mart."""
     wh = _warehouse(spark, warehouse, "incremental-collections")
     raw = RawTables.read(spark, source_dir)
-    G.stage_installments(wh, raw.installments, raw.loans, run_ts)
-    return I.load_in_batches(wh, raw.payments, raw.installments, cuts, run_ts)
+    def stage_installments_first() -> DataFrame:
+        # The refreshes read staged installments; the first payment load itself does not.
+        return G.stage_installments(wh, raw.installments, raw.loans, run_ts)
+
+    return I.load_in_batches(wh, raw.payments, raw.installments, cuts, run_ts,
+                             alongside_first=stage_installments_first)
 
 
 # ------------------------------------------------------------- whole job

@@ -23,13 +23,14 @@ whose staged installment changed -- and the other dates keep their stored rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import EPOCH, utc_day, utc_instant
 from loanbook.plans import analytics as A
+from loanbook.plans import refresh as RF
 from loanbook.plans import staging as G
 from loanbook.sources import schemas as S
 from loanbook.sources.warehouse import Warehouse
@@ -119,22 +120,35 @@ def refresh_collections(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
 
 
 def load_and_refresh(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
-                     cut: dt.datetime | str | None = None, run_ts=None) -> DataFrame:
-    """One incremental payment load followed by the refresh of the dates it touched."""
+                     cut: dt.datetime | str | None = None, run_ts=None,
+                     alongside: Callable[[], object] | None = None) -> DataFrame:
+    """One incremental payment load followed by the refresh of the dates it touched.
+
+    ``alongside`` is an independent step (such as staging the installments the
+    refresh reads) submitted as a concurrent Spark job with the load.
+    """
     mark = G.current_watermark(warehouse)
     before = warehouse.read_or_empty(G.STAGING, "payments", S.STG_PAYMENTS)
-    after = load_before(warehouse, raw_payments, raw_installments, cut, run_ts, mark)
+    def load() -> DataFrame:
+        return load_before(warehouse, raw_payments, raw_installments, cut, run_ts, mark)
+
+    after = load() if alongside is None else RF.run_concurrently(load, alongside)[0]
     written = after.where(F.col("raw_loaded_at") > F.lit(mark))
     return refresh_collections(warehouse, affected_dates(before, written))
 
 
 def load_in_batches(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,
-                    cuts: Sequence[dt.datetime | str], run_ts=None) -> DataFrame:
+                    cuts: Sequence[dt.datetime | str], run_ts=None,
+                    alongside_first: Callable[[], object] | None = None) -> DataFrame:
     """Load payments in ingest order, one run per cut and a last run on everything,
-    maintaining the collections mart incrementally after each run."""
+    maintaining the collections mart incrementally after each run.
+
+    ``alongside_first`` runs concurrently with the first load, before its refresh.
+    """
     mart = None
-    for cut in [*cuts, None]:
-        mart = load_and_refresh(warehouse, raw_payments, raw_installments, cut, run_ts)
+    for i, cut in enumerate([*cuts, None]):
+        mart = load_and_refresh(warehouse, raw_payments, raw_installments, cut, run_ts,
+                                alongside_first if i == 0 else None)
     return mart
 
 
