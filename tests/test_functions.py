@@ -50,3 +50,19 @@ def test_average_of_negative_days_rounds_away_from_zero(spark):
 def test_floor_at_zero_keeps_null(spark):
     df = spark.createDataFrame([(Decimal("-3.00"),), (Decimal("4.00"),), (None,)], "v decimal(18,2)")
     assert [r[0] for r in df.select(floor_at_zero("v")).collect()] == [Decimal("0.00"), Decimal("4.00"), None]
+
+
+def test_round_ratio_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(5)
+    pairs = [(Decimal(rng.randint(-10**9, 10**9)) / 100, Decimal(rng.randint(1, 10**9)) / 100) for _ in range(500)]
+    pairs += [(Decimal("1.25"), Decimal("100")), (Decimal("-1.25"), Decimal("100")), (Decimal("0.05"), Decimal("8"))]
+    df = spark.createDataFrame(pairs, "n decimal(18,2), d decimal(18,2)")
+    got = df.select("n", "d", pct("n", "d").alias("p"), round_ratio("n", "d", places=2).alias("r")).collect()
+    for row in got:
+        exact_pct = (row["n"] * 100 / row["d"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        exact_ratio = (row["n"] / row["d"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert row["p"] == float(exact_pct), (row["n"], row["d"])
+        assert row["r"] == float(exact_ratio), (row["n"], row["d"])
