@@ -13,6 +13,7 @@ Subpackages:
 * ``plans``     -- the staging, analytics, quality and incremental jobs.
 * ``streaming`` -- Structured Streaming versions of the staging loads.
 * ``jobs``      -- one entry point per job, taking ``(spark, source_dir)``.
+* ``cli``       -- command line for the whole job and the quality gate's exit status.
 """
 
 __version__ = "0.1.0"
