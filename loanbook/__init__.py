@@ -9,7 +9,7 @@ Subpackages:
 
 * ``sources``   -- declared schemas, raw readers and the versioned table store.
 * ``functions`` -- column helpers (text cleaning, exact ratios, dates).
-* ``operators`` -- table operators (first row per key, upsert, top-k, profiles).
+* ``operators`` -- table operators (first row per key, upserts, NULL-key guard, top-k).
 * ``plans``     -- the staging, analytics, quality and incremental jobs.
 * ``streaming`` -- Structured Streaming versions of the staging loads.
 * ``jobs``      -- one entry point per job, taking ``(spark, source_dir)``.
