@@ -14,7 +14,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from loanbook.llm import byte_bpe
 from loanbook.llm.elias_fano import EliasFano
 from loanbook.llm.ragged import ranges, text_batches
+from loanbook.llm.scratch import store_of
 
 _TRAILER = "<8sqqqqq"
 _MAGIC = b"TOKENID1"
@@ -35,10 +35,6 @@ def with_end_ids(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.n
     return out, counts + 1
 
 
-def _local(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:/") else f"file://{path}")
-
-
 def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
     """Encode every text and write the ids in ascending doc_id order; returns the list of files.
 
@@ -53,7 +49,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) ->
         encoder = byte_bpe.load(tokenizer)
         width = np.dtype("<u2" if max(encoder.n_ids, end_id + 1) <= 1 << 16 else "<u4")
         part = TaskContext.get().partitionId()
-        store, root = _local(folder)
+        store, root = store_of(folder)
         store.create_dir(root, recursive=True)
         name = f"{part:06d}-{uuid.uuid4().hex}.ids"
         lengths, names, unnamed = [], [], 0
@@ -83,7 +79,7 @@ class IdFile:
     """One file opened for reading: any document's ids by its place, without loading the rest."""
 
     def __init__(self, path: str):
-        store, name = _local(path)
+        store, name = store_of(path)
         self._file = store.open_input_file(name)
         size = self._file.size()
         magic, width, self.n_ids, ends, doc_ids, self.unnamed = struct.unpack(_TRAILER, self._file.read_at(48, size - 48))

@@ -10,11 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm import id_files, packing, token_counts
-from loanbook.llm.scratch import new_folder
+from loanbook.llm import id_files, licences, mixing, nearest, packing, token_counts, warc
+from loanbook.llm.scratch import new_folder, saved
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 512
+REVISIT_BYTES = 1000
+MIX_BLOCK_BYTES = 256 << 10
 
 
 def byte_bpe_file() -> str:
@@ -39,3 +41,27 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which ones exceed a context of 512 tokens."""
     return token_counts.token_counts(_table(spark, source_dir, "documents"), byte_bpe_file(), TOKEN_LIMIT)
+
+
+def warc_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, normalise them to one gzip member per record, read them back."""
+    pages = _table(spark, source_dir, "pages")
+    crawled = saved(warc.write_archives(pages, new_folder(spark, "crawl"), date="2025-01-01T00:00:00Z", min_bytes=REVISIT_BYTES), "crawl-list")
+    archives = saved(warc.normalise(crawled, new_folder(spark, "warc")), "warc-list")
+    return warc.read_pages(spark, archives)
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence that a document names or quotes."""
+    return licences.recognise_licences(_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slot of every document in a corpus that interleaves all sources by tempered weights."""
+    return mixing.interleave(_table(spark, source_dir, "documents"), MIX_BLOCK_BYTES).select("doc_id", "source", "slot")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

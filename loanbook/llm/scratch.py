@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +33,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file, for binary files that tasks write themselves."""
+    return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
