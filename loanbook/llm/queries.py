@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm import id_files, licences, mixing, nearest, packing, token_counts, warc
+from loanbook.llm import id_files, licences, mixing, nearest, packing, quality, token_counts, warc
 from loanbook.llm.scratch import new_folder, saved
 
 SEQUENCE_TOKENS = 2048
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts, probability and verdict of every document."""
+    return quality.score_documents(_table(spark, source_dir, "documents"))
