@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm import id_files, licences, mixing, nearest, packing, quality, token_counts, warc
+from loanbook.llm import id_files, licences, line_templates, mixing, nearest, packing, quality, token_counts, warc
 from loanbook.llm.scratch import new_folder, saved
 
 SEQUENCE_TOKENS = 2048
@@ -70,3 +70,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality counts, probability and verdict of every document."""
     return quality.score_documents(_table(spark, source_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
