@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm import id_files, licences, line_templates, mixing, nearest, packing, quality, token_counts, warc
+from loanbook.llm import id_files, jaccard_join, licences, line_templates, mixing, nearest, packing, quality, token_counts, warc
 from loanbook.llm.scratch import new_folder, saved
 
 SEQUENCE_TOKENS = 2048
@@ -75,3 +75,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, source_dir, "documents"))
