@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 10
         store, root = store_of(folder)
         store.create_dir(root, recursive=True)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=1, mtime=0) as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6, mtime=0) as out:
             for batch in batches:
                 for row in range(batch.num_rows):
                     out.write(b"".join(_record(batch.slice(row, 1).to_pylist()[0], date)))
