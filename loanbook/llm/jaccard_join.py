@@ -27,7 +27,7 @@ from loanbook.llm.ragged import mix, ranges, text_batches
 from loanbook.llm.scratch import saved
 from loanbook.llm.shingles import shingle_sets
 
-#: Text per bucket of signatures, and the sets and shingles of one block of a family; memory of a task follows from them.
+#: Packed signatures per bucket, and the sets and shingles of one block of a family; memory of a task follows from them.
 BUCKET_BYTES, BLOCK_SETS, BLOCK_SHINGLES = 16 << 20, 1000, 1 << 20
 _PER_PART = 2.75
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -233,7 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, words: int = 5) -
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = saved(docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long"), "shingle-sets")
     shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(8, -(-6 * shingles // BUCKET_BYTES))
+    buckets = max(8, -(-18 * shingles // BUCKET_BYTES))  # three signatures of 24 bytes for four shingles
     families = components(_families(docs, similarity, words, buckets))
     families = families.union(families.select("root", "root").distinct()).toDF("set_id", "family")
     sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
