@@ -15,6 +15,7 @@ Parameters shared by many jobs:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -245,6 +246,7 @@ def payments_before_origination(spark: SparkSession, source_dir: str):
 
 
 QUALITY = "quality"
+_log = logging.getLogger(__name__)
 
 
 def _staged_or_error(load: Callable[[], DataFrame]) -> Callable[[], Callable[[], DataFrame]]:
@@ -292,6 +294,7 @@ def quality_gate(spark: SparkSession, source_dir: str, run_ts=None, warehouse: W
         report = quality_report(spark, source_dir, run_ts, warehouse)
         return spark.createDataFrame(Q.quality_gate(report).collect(), Q.unreadable_gate(spark).schema)
     except Exception:  # unreadable input is a failed gate, not a crash
+        _log.exception("the staged tables could not be read")
         return Q.unreadable_gate(spark)
 
 

@@ -14,8 +14,8 @@ is loaded on its own ingest day.  The report is therefore computed in one pass
 (first ingest day per payment, running totals over the calendar) and equals
 running the loads one day after another.
 
-``refresh_collections`` keeps the ``daily_collections`` mart current after a
-load: only the collection dates whose rows can change are recomputed -- the
+``refresh_collections`` keeps the ``daily_collections`` mart current with staging:
+only the collection dates whose rows can change are recomputed -- the
 dates of newly staged payments, of the versions they replaced, and of payments
 whose staged installment changed -- and the other dates keep their stored rows.
 """
@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,19 +57,19 @@ def resume_payment_load(warehouse: Warehouse, raw_payments: DataFrame, raw_insta
 
 
 # ---------------------------------------------------------- collections mart
-def affected_dates(before: DataFrame, written: DataFrame,
-                   changed_installments: DataFrame | None = None) -> DataFrame:
-    """Collection dates whose figures a load can change (NULL included), one row each.
-
-    ``before`` is the staged payments table before the load and ``written``
-    the rows the load wrote; the versions they replaced are the ``before``
-    rows with the same keys.  Payments of installments whose staged row
-    changed are affected too.
+_FIGURES = ("payment_id", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
+
+
+def affected_dates(before: DataFrame, after: DataFrame, changed_installments: DataFrame | None = None) -> DataFrame:
+    """Collection dates whose figures differ between two versions of staged payments (NULL included).
+
+    A payment that is new, gone or different counts on its old and its new date.  Payments of
+    installments whose staged row changed are affected too.
     """
-    replaced = before.join(written.select("payment_id"), "payment_id", "left_semi")
-    dates = written.select("payment_date").unionByName(replaced.select("payment_date"))
+    both = before.select(*_FIGURES, F.lit(-1).alias("_n")).unionByName(after.select(*_FIGURES, F.lit(1).alias("_n")))
+    dates = both.groupBy(*_FIGURES).agg(F.sum("_n").alias("_n")).where("_n != 0").select("payment_date")
     if changed_installments is not None:
-        touched = before.join(changed_installments.select("installment_id"), "installment_id", "left_semi")
+        touched = after.join(changed_installments.select("installment_id"), "installment_id", "left_semi")
         dates = dates.unionByName(touched.select("payment_date"))
     return dates.distinct()
 
@@ -97,25 +98,54 @@ def _off_dates(col: str, dates: list) -> Column:
     return ~F.coalesce(_on_dates(col, dates), F.lit(False))
 
 
-def refresh_collections(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
-    """Recompute the ``daily_collections`` rows of ``dates`` from current staging; keep the others.
+_BUILT_FROM = "built_from"
+
+
+def _dates_to_refresh(warehouse: Warehouse, sources: dict[str, str]) -> list | None:
+    """Dates on which the mart lags behind current staging; None if it must be built anew."""
+    if not warehouse.exists(A.ANALYTICS, "daily_collections"):
+        return None
+    known = warehouse.read(A.ANALYTICS, "daily_collections").schema["collection_date"].metadata.get(_BUILT_FROM)
+    if known is None:
+        return None
+    try:
+        old = {name: warehouse.spark.read.parquet(folder) for name, folder in known.items()}
+    except AnalysisException:  # that version has been removed since
+        return None
+    new = {name: warehouse.read(G.STAGING, name) for name in sources}
+    moved = None
+    if known == sources:
+        return []
+    if known["installments"] != sources["installments"]:
+        moved = changed_installments(old["installments"], new["installments"])
+    return [r[0] for r in affected_dates(old["payments"], new["payments"], moved).collect()]
+
+
+def refresh_collections(warehouse: Warehouse) -> DataFrame:
+    """Bring ``daily_collections`` up to date with current staging, recomputing only affected dates.
+
+    The mart carries the folders of the staging versions it was built from, committed together with
+    its rows.  The affected dates follow from what changed since, whoever changed it: loads that
+    stopped before their refresh, restaged installments and replayed stream batches are all caught up with.
 
-    The affected dates are collected (at most one per calendar day, so their
+    Those dates are collected (at most one per calendar day, so their
     number is bounded by the calendar, not by the data) and become a literal
     filter that reaches the Parquet scan; staged payments are written sorted
     by payment date, so row groups of untouched dates are skipped.
     """
-    spark = warehouse.spark
-    touched = [r[0] for r in dates.collect()]
-    payments = warehouse.read(G.STAGING, "payments").where(_on_dates("payment_date", touched))
-    installments = warehouse.read(G.STAGING, "installments")
-    fresh = A.daily_collections(spark, payments, installments)
-    if warehouse.exists(A.ANALYTICS, "daily_collections"):
+    payments, installments = (warehouse.read(G.STAGING, name) for name in ("payments", "installments"))
+    sources = {name: warehouse.current(G.STAGING, name)[1] for name in ("payments", "installments")}
+    dates = _dates_to_refresh(warehouse, sources)
+    if dates is None:
+        mart = A.daily_collections(warehouse.spark, payments, installments)
+    elif dates:
+        fresh = A.daily_collections(warehouse.spark, payments.where(_on_dates("payment_date", dates)), installments)
         stored = warehouse.read(A.ANALYTICS, "daily_collections")
-        mart = stored.where(_off_dates("collection_date", touched)).unionByName(fresh)
+        mart = stored.where(_off_dates("collection_date", dates)).unionByName(fresh)
     else:
-        mart = fresh
-    warehouse.commit(A.ANALYTICS, "daily_collections", mart)
+        return warehouse.read(A.ANALYTICS, "daily_collections")
+    marked = F.col("collection_date").alias("collection_date", metadata={_BUILT_FROM: sources})
+    warehouse.commit(A.ANALYTICS, "daily_collections", mart.select(marked, *mart.columns[1:]))
     return warehouse.read(A.ANALYTICS, "daily_collections")
 
 
@@ -127,14 +157,11 @@ def load_and_refresh(warehouse: Warehouse, raw_payments: DataFrame, raw_installm
     ``alongside`` is an independent step (such as staging the installments the
     refresh reads) submitted as a concurrent Spark job with the load.
     """
-    mark = G.current_watermark(warehouse)
-    before = warehouse.read_or_empty(G.STAGING, "payments", S.STG_PAYMENTS)
     def load() -> DataFrame:
-        return load_before(warehouse, raw_payments, raw_installments, cut, run_ts, mark)
+        return load_before(warehouse, raw_payments, raw_installments, cut, run_ts, G.current_watermark(warehouse))
 
-    after = load() if alongside is None else RF.run_concurrently(load, alongside)[0]
-    written = after.where(F.col("raw_loaded_at") > F.lit(mark))
-    return refresh_collections(warehouse, affected_dates(before, written))
+    RF.run_concurrently(load, *([alongside] if alongside else []))
+    return refresh_collections(warehouse)
 
 
 def load_in_batches(warehouse: Warehouse, raw_payments: DataFrame, raw_installments: DataFrame,

@@ -26,6 +26,7 @@ way.  Only the final report, one row per rule, is collected.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ from pyspark.sql import types as T
 
 from loanbook.sources import schemas as S
 
+_log = logging.getLogger(__name__)
+
 SAMPLE_SIZE = 10
 
 REPORT_SCHEMA = T.StructType([
@@ -321,6 +324,7 @@ def _evaluate(name: str, build: Callable[[], DataFrame]) -> list[tuple]:
     try:
         return [tuple(r) for r in build().collect()]
     except Exception:  # a suite that cannot run is reported, not raised
+        _log.exception("the %s suite could not run", name)
         return [suite_error_row(name)]
 
 

@@ -239,15 +239,13 @@ def stage_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_installmen
 
     ``watermark`` is the value ``current_watermark`` just derived from this
     target, when the caller already has it.  A NULL payment_id among the
-    eligible rows fails the load and leaves the target unchanged.  When
-    nothing is newer than the watermark the table is left as it is, so a rerun
-    changes nothing.
+    eligible rows fails the load and leaves the target unchanged.  When no
+    newer row is eligible the table is left as it is, so a rerun changes nothing.
     """
     mark = watermark if watermark is not None else current_watermark(warehouse)
-    # Cheap probe first: a filter on the raw scan alone (pushed to Parquet, so
-    # row groups below the mark are skipped) tells whether anything can be new.
-    if raw_payments.where((F.col("loaded_at") > F.lit(mark)) & (F.col("payment_amount") > 0)).isEmpty():
+    eligible = eligible_payments(raw_payments, raw_installments, mark)
+    # The filters are pushed to Parquet, so row groups below the mark are skipped.
+    if eligible.isEmpty():
         warehouse.create_table(STAGING, "payments", S.STG_PAYMENTS)
         return warehouse.read(STAGING, "payments")
-    source = clean_payments(eligible_payments(raw_payments, raw_installments, mark), run_ts)
-    return _merge(warehouse, "payments", source)
+    return _merge(warehouse, "payments", clean_payments(eligible, run_ts))

@@ -1,8 +1,8 @@
 """Readers for the raw landing files.
 
 Every raw entity is read with its declared schema, never an inferred one, so a
-file whose column types drift fails the read instead of silently changing the
-tables downstream.  Column selection and filters applied later are pushed into
+file whose column types drift, or that lacks a declared column, fails the read
+instead of silently changing the tables downstream.  Column selection and filters applied later are pushed into
 the Parquet scan by Catalyst.
 """
 
@@ -21,8 +21,16 @@ def raw_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw entity (customers, loans, installments, payments) with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
+    """Read one raw entity (customers, loans, installments, payments) with its declared schema.
+
+    Raises ``ValueError`` when the file lacks a declared column, which would otherwise read as NULL.
+    """
+    path = raw_path(source_dir, name)
+    landed = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [column for column in RAW_SCHEMAS[name].fieldNames() if column.lower() not in landed]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,10 @@ and nothing ever rewrites them.
 Staging tables and marts are rewritten by their jobs (keyed upserts, full
 rebuilds).  Parquet cannot overwrite a folder that the same job reads, so every
 rewrite goes to a new, numbered version folder next to the old ones
-(``v000007-<random>``).  Spark's file committer moves data files into a folder
-only when the whole write job commits, so the current version is the newest
-folder holding Parquet files: a failed write (a NULL key, a stage that ran out
-of retries) leaves only hidden temporary files, and readers keep seeing the
-previous version -- the target is unchanged.
+(``v000007-<random>``).  Spark puts a ``_SUCCESS`` marker into a folder when the
+whole write job has committed, so the current version is the highest number with
+that marker: a failed or half-committed write (a NULL key, a lost driver) is
+never read, and readers keep seeing the previous version.
 
 Within a session the current version and its schema are remembered, so reads
 neither list folders nor infer schemas; a new session lists the version
@@ -25,14 +24,14 @@ left to the operator's retention policy.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_FOLDER = r"/(v(\d{6})-[0-9a-f]{8})/[^/]+$"
+_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
 
 def ddl(schema: T.StructType) -> str:
@@ -129,15 +128,15 @@ class Warehouse:
         if cached is not None:
             return cached
         location = self.location(layer, name)
-        try:
-            files = self.spark.read.format("binaryFile").load(f"{location}/v*/*.parquet").select("path")
-            newest = files.select(F.regexp_extract("path", _VERSION_FOLDER, 1).alias("folder")).agg(
-                F.max("folder")).first()[0]
-        except AnalysisException:
+        # One marker per complete version; data files are not listed.
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{location}/v*/_SUCCESS")
+        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+        folders = [file.getPath().getParent().getName() for file in files]
+        versions = [(int(match[1]), folder) for folder in folders if (match := _VERSION_FOLDER.fullmatch(folder))]
+        if not versions:
             return None
-        if not newest:
-            return None
-        found = (int(newest[1:7]), f"{location}/{newest}")
+        version, newest = max(versions)
+        found = (version, f"{location}/{newest}")
         self._current[(layer, name)] = found
         self._schemas[(layer, name)] = self.spark.read.parquet(found[1]).schema
         self._register(layer, name, found[1], self._schemas[(layer, name)])

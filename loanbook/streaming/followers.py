@@ -3,9 +3,9 @@
 Both are callbacks of ``PaymentStager``, run after each committed micro-batch:
 
 * ``CollectionsFollower`` recomputes the ``daily_collections`` rows of the
-  dates the batch touched -- the dates of the rows it wrote and of the versions
-  those rows replaced -- so a pending payment later confirmed, or a confirmed
-  one later reversed, retracts its earlier effect;
+  dates on which staging has changed since the mart was last written, so a pending
+  payment later confirmed, or a confirmed one later reversed, retracts its earlier
+  effect, and a batch run again after a failure leaves nothing out;
 * ``PaymentsSuiteFollower`` re-runs the payments suite over the whole staged
   table (the uniqueness rule and the samples must see every batch) and
   writes it to ``quality.payments_suite``.
@@ -13,8 +13,6 @@ Both are callbacks of ``PaymentStager``, run after each committed micro-batch:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from loanbook.plans import incremental as I
 from loanbook.plans import quality as Q
 from loanbook.plans import staging as G
@@ -26,14 +24,14 @@ QUALITY = "quality"
 class CollectionsFollower:
     """Keeps ``analytics.daily_collections`` current after every staged batch."""
 
-    def __call__(self, warehouse: Warehouse, before: DataFrame, written: DataFrame) -> None:
-        I.refresh_collections(warehouse, I.affected_dates(before, written))
+    def __call__(self, warehouse: Warehouse) -> None:
+        I.refresh_collections(warehouse)
 
 
 class PaymentsSuiteFollower:
     """Keeps ``quality.payments_suite`` current after every staged batch."""
 
-    def __call__(self, warehouse: Warehouse, before: DataFrame, written: DataFrame) -> None:
+    def __call__(self, warehouse: Warehouse) -> None:
         suite = Q.payments_suite(warehouse.read(G.STAGING, "payments"))
         rows = suite.collect()  # eight report rows
         warehouse.commit(QUALITY, "payments_suite", warehouse.spark.createDataFrame(rows, Q.REPORT_SCHEMA),

@@ -123,7 +123,7 @@ def test_ingest_rejects_a_file_whose_types_drift(spark, tmp_path):
     for name in ("customers", "loans", "installments", "payments"):
         rows = raw(spark, name, [])
         if name == "loans":  # term_months landed as text: does not fit bigint
-            rows = spark.createDataFrame([("L1", "twelve")], "loan_id string, term_months string")
+            rows = raw(spark, name, [{"loan_id": "L1"}]).withColumn("term_months", F.lit("twelve"))
         rows.write.parquet(f"{landing}/{name}.parquet")
     wh = Warehouse.fresh(spark, "ingest", root=str(tmp_path))
     with pytest.raises(Exception, match="term_months"):
