@@ -170,8 +170,11 @@ def loan_installment_summary_sql(installments: str, payments: str, as_of: str) -
 
     ``outstanding`` sums the balances of ``LATE``, ``DUE`` and ``PARTIAL``
     installments and ``recovered`` the scheduled totals of ``PAID`` ones; NULL
-    terms are skipped, so a sum is NULL only when every term is NULL.
+    terms are skipped, so a sum is NULL only when every term is NULL.  Payments of
+    other installments cannot change a figure, so they are left out before they are summed.
     """
+    owed = (f"(SELECT p.* FROM {payments} p LEFT SEMI JOIN {installments} o"
+            " ON p.installment_id = o.installment_id AND o.installment_status IN ('LATE', 'DUE', 'PARTIAL'))")
     return f"""
 SELECT loan_id,
        COUNT(*) AS installment_count,
@@ -181,7 +184,7 @@ SELECT loan_id,
        CAST(SUM(CASE WHEN installment_status IN ('LATE', 'DUE', 'PARTIAL') THEN balance ELSE 0 END)
             AS DECIMAL(38,2)) AS outstanding,
        CAST(SUM(CASE WHEN installment_status = 'PAID' THEN total_due ELSE 0 END) AS DECIMAL(38,2)) AS recovered
-FROM ({installment_balances_sql(installments, payments)}) b
+FROM ({installment_balances_sql(installments, owed)}) b
 GROUP BY loan_id
 """
 

@@ -10,6 +10,7 @@ FROM (SELECT d.loan_id, d.outstanding, coalesce(p.dpd, 0) AS dpd, coalesce(p.pas
       FROM delinquency d
       LEFT JOIN (SELECT loan_id, max(date_diff('day', due_date, current_date)) AS dpd,
                         sum(balance) AS past_due_balance
-                 FROM balances WHERE due_date < current_date AND balance > 0 GROUP BY loan_id) p
+                 FROM balances WHERE due_date < current_date AND balance > 0
+                   AND installment_status IN ('PARTIAL', 'LATE', 'DUE') GROUP BY loan_id) p
         ON d.loan_id = p.loan_id) l
 GROUP BY ALL

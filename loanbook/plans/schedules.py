@@ -4,9 +4,11 @@
 every valid staged loan: with monthly rate r = annual_rate / 12, principal P
 and n months, the payment is P * r / (1 - (1 + r)^-n) (P / n when r is 0), and
 after k payments the balance is P * (1 + r)^k - payment * ((1 + r)^k - 1) / r.
-Each row is computed from that closed form, so the schedule is one
-``explode`` of ``sequence(1, n)`` per loan -- no loop and no per-loan state -- and
-the staged installment of the same number is attached for comparison.
+The interest of each month follows from that closed form and is rounded to the
+cent; the rest of the constant payment repays principal, and the last month takes
+what is left.  So interest and principal add up to the payment in every row, and the
+principal of all months to the loan.  The staged installment of the same number is
+attached for comparison.
 
 ``arrears_ageing_buckets`` spreads the open portfolio over the usual
 days-past-due buckets, from the oldest unpaid installment of each loan.
@@ -14,17 +16,20 @@ days-past-due buckets, from the oldest unpaid installment of each loan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import as_of_date
 
+MONEY = "decimal(18,2)"
+# Installments that count as owed; the balance of a PAID one is a rounding or posting matter.
+OWED = ("LATE", "DUE", "PARTIAL")
 # Days-past-due buckets as (lowest day, label); a loan with nothing past due is 'current'.
 DPD_BUCKETS = ((1, "1-30"), (31, "31-60"), (61, "61-90"), (91, "91-180"), (181, "181-360"), (361, "over 360"))
 
 
 def _money(col: Column) -> Column:
-    return F.round(col, 2).cast("decimal(18,2)")
+    return F.round(col, 2).cast(MONEY)
 
 
 def amortization_schedule(loans: DataFrame, installments: DataFrame) -> DataFrame:
@@ -47,21 +52,29 @@ def amortization_schedule(loans: DataFrame, installments: DataFrame) -> DataFram
         return F.when(F.col("r") == 0, linear).otherwise(amortized)
 
     opening = balance_after(F.col("installment_number") - 1)
-    closing = F.greatest(balance_after(F.col("installment_number")), F.lit(0.0))
-    interest = opening * F.col("r")
-    schedule = months.select(
+    rounded = months.select(
         "loan_id", F.col("installment_number").cast("bigint").alias("installment_number"),
         F.add_months("origination_date", F.col("installment_number")).alias("due_date"),
-        _money(opening).alias("opening_balance"),
+        (F.col("installment_number") == F.col("term_months")).alias("is_last"),
+        _money(F.col("p")).alias("loan"),
         _money(F.col("payment")).alias("payment"),
-        _money(interest).alias("interest"),
-        _money(opening - closing).alias("principal"),
-        _money(closing).alias("closing_balance"),
+        _money(opening * F.col("r")).alias("interest"),
     )
-    staged = installments.select(
-        "loan_id", "installment_number",
-        F.col("principal_due").alias("scheduled_principal_due"),
-        F.col("interest_due").alias("scheduled_interest_due"),
+    # A window per loan holds one row a month of its term.
+    before = Window.partitionBy("loan_id").orderBy("installment_number").rowsBetween(Window.unboundedPreceding, -1)
+    repaid = F.coalesce(F.sum(F.col("payment") - F.col("interest")).over(before), F.lit(0))
+    opened = rounded.withColumn("opening_balance", (F.col("loan") - repaid).cast(MONEY))
+    principal = F.when(F.col("is_last"), F.col("opening_balance")).otherwise(F.col("payment") - F.col("interest"))
+    schedule = opened.withColumn("principal", principal.cast(MONEY)).select(
+        "loan_id", "installment_number", "due_date", "opening_balance",
+        (F.col("interest") + F.col("principal")).cast(MONEY).alias("payment"),
+        "interest", "principal",
+        (F.col("opening_balance") - F.col("principal")).cast(MONEY).alias("closing_balance"),
+    )
+    # Two staged installments may carry one number; the one with the smaller id is compared.
+    staged = installments.groupBy("loan_id", "installment_number").agg(
+        F.min_by("principal_due", "installment_id").alias("scheduled_principal_due"),
+        F.min_by("interest_due", "installment_id").alias("scheduled_interest_due"),
     )
     return schedule.join(staged, ["loan_id", "installment_number"], "left")
 
@@ -78,10 +91,12 @@ def arrears_ageing_buckets(delinquency: DataFrame, balances: DataFrame, as_of=No
     """Open loans (of valid customers) per days-past-due bucket: loans, outstanding and past-due balance.
 
     A loan's days past due count from its oldest installment due before
-    ``as_of`` that still has a balance; 0 when there is none.
+    ``as_of`` that is still owed, by the same statuses as its outstanding
+    balance; 0 when there is none.
     """
     day = as_of_date(as_of)
-    past_due = balances.where((F.col("due_date") < day) & (F.col("balance") > 0)).groupBy("loan_id").agg(
+    past_due = balances.where((F.col("due_date") < day) & (F.col("balance") > 0)
+                              & F.col("installment_status").isin(*OWED)).groupBy("loan_id").agg(
         F.max(F.datediff(day, F.col("due_date"))).alias("dpd"),
         F.sum("balance").alias("past_due_balance"),
     )
