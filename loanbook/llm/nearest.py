@@ -100,8 +100,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, dims
     index_blocks, query_blocks = -(-max(n, 1) // INDEX_BLOCK), -(-max(asked.count(), 1) // QUERY_BLOCK)
 
     def spread(table: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        """Deal a table into blocks, and give every block of the other table a copy of each."""
-        return table.withColumn(names[0], F.pmod(F.xxhash64("vec_id"), F.lit(own))).withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(other - 1))))
+        """Deal a table into blocks, and give every block of the other table a copy of each.
+
+        Both block numbers must have one type, or equal ones would be sent to different tasks.
+        """
+        return table.withColumn(names[0], F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")).withColumn(names[1], F.explode(F.sequence(F.lit(0), F.lit(other - 1))))
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)

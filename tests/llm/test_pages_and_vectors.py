@@ -46,8 +46,11 @@ def test_no_pages(spark):
     assert warc.read_pages(spark, archives).count() == 0
 
 
-def test_neighbours_reach_the_recall(spark, monkeypatch):
+def test_neighbours_reach_the_recall(spark, monkeypatch, request):
     monkeypatch.setattr(nearest, "INDEX_BLOCK", 900)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 40)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # blocks meet in different tasks
     rng = np.random.default_rng(3)
     points = (rng.standard_normal((40, 24))[rng.integers(0, 40, 3000)] + 0.4 * rng.standard_normal((3000, 24))) * rng.uniform(0.5, 2, (3000, 1))
     points[5:60] = points[4]
