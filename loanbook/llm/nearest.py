@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.ragged import ranges
+
 #: Vectors of one kd-tree and queries of one task; memory per task follows from them.
-INDEX_BLOCK, QUERY_BLOCK = 20_000, 1_000
+INDEX_BLOCK, QUERY_BLOCK = 100_000, 500
 _LEAF = 32
 
 
@@ -68,19 +70,26 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     for query, own in zip(queries, query_ids):
         length = math.sqrt(float(query @ query))
         leaves, bounds = tree.leaves_by_distance(query / length @ directions[:-1])
-        scores, names, done, step = np.zeros(0), np.zeros(0, np.int64), 0, 8
+        rough, found, done, step = np.zeros(0), np.zeros(0, np.int64), 0, 8
         while done < len(leaves):
-            if len(scores) == k:
-                distance = max(2 - 2 * scores[-1] / (length * longest), 1e-12)
+            if len(rough) >= k:
+                distance = max(2 - 2 * least / (length * longest), 1e-12)
                 if chi_square_cdf(bounds[done] / distance, dims) >= certainty:
                     break
-            rows = np.concatenate([np.arange(tree.first[leaf], tree.first[leaf + 1]) for leaf in leaves[done : done + step]])
+            next_ = leaves[done : done + step]
+            rows = ranges(tree.first[next_], tree.first[next_ + 1] - tree.first[next_])
             rows = rows[ids[rows] != own]
-            scores = np.concatenate([scores, (by_leaf[rows] * query).sum(axis=1)])
-            names = np.concatenate([names, ids[rows]])
-            best = np.lexsort((names, -scores))[:k]
-            scores, names, done, step = scores[best], names[best], done + step, step * 2
-        yield own, names, scores
+            rough, found = np.concatenate([rough, by_leaf[rows] @ query]), np.concatenate([found, rows])
+            if len(rough) > k:
+                least = np.partition(rough, -k)[-k]
+                near = rough >= least - 1e-9 * length * longest  # more than rounding can change
+                rough, found = rough[near], found[near]
+            elif len(rough):
+                least = rough.min()
+            done, step = done + step, step * 2
+        scores = (by_leaf[found] * query).sum(axis=1)  # equal vectors get equal sums
+        best = np.lexsort((ids[found], -scores))[:k]
+        yield own, ids[found][best], scores[best]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8, certainty: float = 0.97, seed: int = 7) -> DataFrame:
