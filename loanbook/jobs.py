@@ -22,7 +22,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.plans import allocation as AL
 from loanbook.plans import analytics as A
+from loanbook.plans import exposure as E
 from loanbook.plans import incremental as I
 from loanbook.plans import refresh as RF
 from loanbook.plans import profiles as P
@@ -30,8 +32,9 @@ from loanbook.plans import quality as Q
 from loanbook.plans import reports as R
 from loanbook.plans import risk as RK
 from loanbook.plans import schedules as SC
+from loanbook.plans import snapshots as SN
 from loanbook.plans import staging as G
-from loanbook.sources.raw import RawTables
+from loanbook.sources.raw import RawTables, read_raw
 from loanbook.sources.warehouse import Warehouse
 
 
@@ -502,3 +505,61 @@ def arrears_ageing_buckets(spark: SparkSession, source_dir: str, as_of=None):
     balances = A.installment_balances(spark, s.installments, s.payments)
     delinquency = A.loan_delinquency(spark, s.loans, s.customers, s.installments, s.payments, as_of)
     return SC.arrears_ageing_buckets(delinquency, balances, as_of)
+
+
+# ------------------------------------------------------- allocation and exposure
+def payment_allocation(spark: SparkSession, source_dir: str):
+    """Settled payments split into interest, principal and excess, interest first."""
+    s = staged_view(spark, source_dir)
+    return AL.payment_allocation(s.installments, s.payments)
+
+
+def outstanding_by_component(spark: SparkSession, source_dir: str):
+    """Outstanding balance of every open loan split into principal and interest, as accounting needs it."""
+    s = staged_view(spark, source_dir)
+    delinquency = A.loan_delinquency(spark, s.loans, s.customers, s.installments, s.payments)
+    return AL.outstanding_by_component(delinquency, s.installments, s.payments)
+
+
+def reapply_loan_cash(spark: SparkSession, source_dir: str):
+    """All cash of each loan applied to its installments oldest first, to find the ones really unpaid."""
+    s = staged_view(spark, source_dir)
+    return AL.reapply_loan_cash(s.installments, s.payments)
+
+
+def loan_realized_yield(spark: SparkSession, source_dir: str):
+    """Yearly return earned on each closed or defaulted loan, to set against its contractual rate."""
+    s = staged_view(spark, source_dir)
+    return AL.loan_realized_yield(s.loans, s.installments, s.payments)
+
+
+def concentration_by_customer(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    """Share of the open book held by each customer and city, to watch single-name exposure."""
+    wh = _warehouse(spark, warehouse, "concentration")
+    wh.commit(A.ANALYTICS, "exposure_totals", E.exposure_totals(loan_delinquency(spark, source_dir)))
+    return E.concentration(wh.read(A.ANALYTICS, "exposure_totals"))
+
+
+def collections_restatement(spark: SparkSession, source_dir: str):
+    """How the collections reported for each month changed afterwards, to reconcile closed months."""
+    raw = RawTables.read(spark, source_dir)
+    G.assert_payment_keys(raw.payments, raw.installments)
+    return E.collections_restatement(G.eligible_payments(raw.payments, raw.installments), G.clean_installments(raw.installments, raw.loans))
+
+
+# ------------------------------------------------------------ monthly snapshots
+def stage_loan_snapshots(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Clean, deduplicate and bucket monthly loan snapshots and upsert them into ``staging.loan_snapshots``."""
+    wh = _warehouse(spark, warehouse, "stage-loan-snapshots")
+    return SN.stage_loan_snapshots(wh, read_raw(spark, source_dir, "loan_snapshots"), run_ts)
+
+
+def roll_rates(spark: SparkSession, source_dir: str):
+    """Month-over-month moves of loans between days-past-due buckets, by number and balance."""
+    return SN.roll_rates(SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))
+
+
+def vintage_default_curves(spark: SparkSession, source_dir: str):
+    """Share of each origination cohort ever in default by months on book, to compare cohorts at equal age."""
+    loans = G.clean_loans(read_raw(spark, source_dir, "loans"))
+    return SN.vintage_default_curves(loans, SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.dedup import first_per_key
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str | list[str]) -> DataFrame:
     """Replace matched rows, insert new keys and keep every other target row.
 
     The source must hold one row per key.  The anti-join only needs the source

@@ -120,4 +120,17 @@ arrears AS (
     JOIN stg_customers c ON l.customer_id = c.customer_id
     JOIN loan_figures f ON l.loan_id = f.loan_id
     WHERE l.is_valid AND l.loan_status <> 'CLOSED' AND (l.loan_status = 'DEFAULT' OR f.late_installments > 0)
+),
+stg_snapshots AS (
+    SELECT *, CASE WHEN loan_status = 'CLOSED' THEN 'CLOSED' WHEN days_past_due = 0 THEN '0' WHEN days_past_due <= 30 THEN '1-30'
+                   WHEN days_past_due <= 60 THEN '31-60' WHEN days_past_due <= 90 THEN '61-90' ELSE '91+' END AS dpd_bucket
+    FROM (SELECT loan_id, strftime(snapshot_date, '%Y-%m') AS snapshot_month, snapshot_date, principal_balance,
+                 upper(regexp_replace(loan_status, '^[WS]+|[WS]+$', '', 'g')) AS loan_status,
+                 greatest(coalesce(snapshot_date - oldest_missed_due_date, 0), 0) AS days_past_due,
+                 year(snapshot_date) * 12 + month(snapshot_date) AS month_no,
+                 row_number() OVER (PARTITION BY loan_id, strftime(snapshot_date, '%Y-%m')
+                                    ORDER BY loaded_at DESC NULLS LAST, snapshot_date, loan_status ASC NULLS FIRST,
+                                             oldest_missed_due_date ASC NULLS FIRST, principal_balance ASC NULLS FIRST) AS rn
+          FROM loan_snapshots WHERE loan_id IS NOT NULL AND snapshot_date IS NOT NULL) x
+    WHERE rn = 1
 )

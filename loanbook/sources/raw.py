@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.sources.schemas import RAW_SCHEMAS
+from loanbook.sources.schemas import RAW_LOAN_SNAPSHOTS, RAW_SCHEMAS
 
 
 def raw_path(source_dir: str, name: str) -> str:
@@ -21,16 +21,16 @@ def raw_path(source_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw entity (customers, loans, installments, payments) with its declared schema.
+    """Read one raw entity (customers, loans, installments, payments, loan_snapshots) with its declared schema.
 
     Raises ``ValueError`` when the file lacks a declared column, which would otherwise read as NULL.
     """
-    path = raw_path(source_dir, name)
+    path, schema = raw_path(source_dir, name), {**RAW_SCHEMAS, "loan_snapshots": RAW_LOAN_SNAPSHOTS}[name]
     landed = {column.lower() for column in spark.read.parquet(path).columns}
-    missing = [column for column in RAW_SCHEMAS[name].fieldNames() if column.lower() not in landed]
+    missing = [column for column in schema.fieldNames() if column.lower() not in landed]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,28 @@ RAW_PAYMENTS = _struct(
     ("loaded_at", T.TimestampType()),
 )
 
+RAW_LOAN_SNAPSHOTS = _struct(
+    ("loan_id", T.StringType()),
+    ("snapshot_date", T.DateType()),
+    ("loan_status", T.StringType()),
+    ("oldest_missed_due_date", T.DateType()),
+    ("principal_balance", MONEY),
+    ("loaded_at", T.TimestampType()),
+)
+
+STG_LOAN_SNAPSHOTS = _struct(
+    ("loan_id", T.StringType()),
+    ("snapshot_month", T.StringType()),
+    ("snapshot_date", T.DateType()),
+    ("loan_status", T.StringType()),
+    ("oldest_missed_due_date", T.DateType()),
+    ("days_past_due", T.LongType()),
+    ("dpd_bucket", T.StringType()),
+    ("principal_balance", MONEY),
+    ("raw_loaded_at", T.TimestampType()),
+    ("loaded_at", T.TimestampType()),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "customers": RAW_CUSTOMERS,
     "loans": RAW_LOANS,

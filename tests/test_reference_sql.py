@@ -33,7 +33,7 @@ def _sorted(rows):
 def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("customers", "loans", "installments", "payments"):
+    for name in ("customers", "loans", "installments", "payments", "loan_snapshots"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{SCALE}/{name}.parquet')")
     return con
 
