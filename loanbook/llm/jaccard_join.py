@@ -77,8 +77,8 @@ def signatures(hashes: np.ndarray, edges: np.ndarray, similarity: float) -> tupl
 
 # -- packed rows: a bucket number and arrays as bytes -------------------------------------------------
 
-_PACKED = "bucket long, signature binary, owner binary, detail binary, frequency binary"
-_TYPES = {"signature": np.uint64, "owner": np.int64, "detail": np.int64, "frequency": np.int32}
+_PACKED = "bucket long, signature binary, owner binary, detail binary, frequency binary, target binary"
+_TYPES = {"signature": np.uint64, "owner": np.int64, "detail": np.int64, "frequency": np.int32, "target": np.int32}
 
 
 def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -101,6 +101,19 @@ def _unpack(table: pa.Table, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), _TYPES[name])
 
 
+def link_buckets(owners: np.ndarray, frequency: np.ndarray, codes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which each signature links its sets: one for all signatures with the same smallest owner.
+
+    A set then gets one link for each smallest owner that its signatures name, however many buckets there are.  Where
+    one owner stands for more than a bucket can hold, its signatures spread over several; the signatures at hand are
+    an even share, one of ``buckets``, of all.
+    """
+    _, at = np.unique(owners, return_inverse=True)
+    load = np.bincount(at, frequency) * buckets * 16 / BUCKET_BYTES
+    pieces = 2 ** np.ceil(np.log2(np.maximum(load, 1))).astype(np.uint64)
+    return _bucket(mix(owners.view(np.uint64) + codes % pieces[at] * _ODD), buckets)
+
+
 def _runs(*columns: np.ndarray) -> np.ndarray:
     """Where a new combination of values begins, in sorted columns."""
     new = np.ones(len(columns[0]), bool)
@@ -128,20 +141,23 @@ def _families(docs: DataFrame, similarity: float, words: int, buckets: int) -> D
         order = np.lexsort((owner, code))
         order = order[_runs(code[order], owner[order])]
         code, owner, detail = code[order], owner[order], detail[order]
-        size = np.diff(np.append(_runs(code), len(code)))
+        first = _runs(code)
+        size = np.diff(np.append(first, len(code)))
+        target = np.repeat(link_buckets(owner[first], np.where(size > 1, size, 0), code[first], buckets), size)
         frequency = np.repeat(size, size)
         more = frequency > 1
-        return _pack(_bucket(owner[more].view(np.uint64), buckets), {"signature": code[more], "owner": owner[more], "detail": detail[more], "frequency": frequency[more]})
+        columns = {"signature": code, "owner": owner, "detail": detail, "frequency": frequency, "target": target}
+        return _pack(_bucket(owner[more].view(np.uint64), buckets), {name: values[more] for name, values in columns.items()})
 
     def needed(table: pa.Table) -> pa.Table:
-        code, owner, detail, frequency = (_unpack(table, c) for c in _TYPES)
+        code, owner, detail, frequency, target = (_unpack(table, c) for c in _TYPES)
         order = np.lexsort((code, frequency, detail, owner))
-        code, owner, detail = code[order], owner[order], detail[order]
+        code, owner, detail, target = code[order], owner[order], detail[order], target[order]
         first = _runs(owner, detail)
         size = np.diff(np.append(first, len(owner)))
         place = np.arange(len(owner)) - np.repeat(first, size)
         keep = place < np.repeat(size, size) - detail // 256
-        return _pack(_bucket(code[keep], buckets), {"signature": code[keep], "owner": owner[keep]})
+        return _pack(target[keep].astype(np.int64), {"signature": code[keep], "owner": owner[keep]})
 
     def link(table: pa.Table) -> pa.Table:
         code, owner = _unpack(table, "signature"), _unpack(table, "owner")
