@@ -28,8 +28,10 @@ from loanbook.llm.scratch import saved
 from loanbook.llm.shingles import shingle_sets
 
 #: Text per bucket of signatures, and the sets and shingles of one block of a family; memory of a task follows from them.
-BUCKET_BYTES, BLOCK_SETS, BLOCK_SHINGLES = 16 << 20, 1000, 1 << 20
+BUCKET_BYTES, BLOCK_SETS, BLOCK_SHINGLES = 10 << 20, 1000, 1 << 20
 _PER_PART = 2.75
+#: The spare signatures that fit a packed 32-bit number beside the band; a set with more keeps the rest, which loses no link.
+MOST_SPARE = (1 << 23) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,7 +80,7 @@ def signatures(hashes: np.ndarray, edges: np.ndarray, similarity: float) -> tupl
 # -- packed rows: a bucket number and arrays as bytes -------------------------------------------------
 
 _PACKED = "bucket long, signature binary, owner binary, detail binary, frequency binary, target binary"
-_TYPES = {"signature": np.uint64, "owner": np.int64, "detail": np.int64, "frequency": np.int32, "target": np.int32}
+_TYPES = {"signature": np.uint64, "owner": np.int64, "detail": np.int32, "frequency": np.int32, "target": np.int32}
 
 
 def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -134,7 +136,7 @@ def _families(docs: DataFrame, similarity: float, words: int, buckets: int) -> D
             first[once] = True
             keep = first[own]
             own, band, spare, code = own[keep], band[keep], spare[keep], code[keep]
-            yield from _pack(_bucket(code, buckets), {"signature": code, "owner": ids[own], "detail": np.maximum(spare, 0) * 256 + band}).to_batches()
+            yield from _pack(_bucket(code, buckets), {"signature": code, "owner": ids[own], "detail": np.clip(spare, 0, MOST_SPARE) * 256 + band}).to_batches()
 
     def shared(table: pa.Table) -> pa.Table:
         code, owner, detail = (_unpack(table, c) for c in ("signature", "owner", "detail"))
