@@ -66,6 +66,14 @@ def test_near_duplicates_equal_brute_force(spark, near_copies, monkeypatch):
         assert [rows[i] for i in range(len(near_copies))] == want
 
 
+def test_signatures_of_one_smallest_owner_link_in_one_place_unless_they_are_many():
+    owners, codes = np.repeat(np.arange(50), 40), np.arange(2000, dtype=np.uint64)
+    few = jaccard_join.link_buckets(owners, np.full(2000, 2), codes, 16)
+    assert all(len(set(few[owners == i])) == 1 for i in range(50)) and len(set(few)) > 8
+    many = jaccard_join.link_buckets(np.zeros(2000, np.int64), np.full(2000, 50_000), codes, 16)
+    assert len(set(many)) == 16
+
+
 def test_size_bands_hold_every_similar_pair():
     bands = jaccard_join.size_bands(0.75, 3000)
     for a in range(1, 2000):
