@@ -19,13 +19,15 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
 REGULARIZATION = 0.01
+#: Features that the values of all categorical columns are hashed into.
+CATEGORY_SLOTS = 4096
 CATEGORICAL = ("product_type", "segment")
 NUMERIC = ("annual_rate", "log_principal", "term_months", "log_income", "income_missing")
 
@@ -50,14 +52,13 @@ def risk_features(loans: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _model() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="raw_features")
+    # Product types are free text: hashing needs no list of them on the driver.
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="categories", numFeatures=CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*NUMERIC, "categories"], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     regression = LogisticRegression(featuresCol="features", labelCol="label", regParam=REGULARIZATION,
                                     elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, regression])
+    return Pipeline(stages=[hasher, assembler, scaler, regression])
 
 
 def default_risk_scores(loans: DataFrame, customers: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -44,6 +44,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def is_local_path(path: str) -> bool:
+    """Whether a path names the file system of the machine itself."""
+    return path.startswith(("/", "file:"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -51,7 +56,8 @@ def shared_root(spark: SparkSession) -> str:
     them and lineage can be cut by writing and reading back.  Without that
     setting the session's checkpoint folder is used, then its SQL warehouse
     folder (``spark.sql.warehouse.dir``), the other place the cluster names
-    for shared table data.
+    for shared table data.  That one is a folder of the local machine unless
+    configured, so only a local session may fall back to it there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,7 +65,10 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if is_local_path(warehouse) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"{warehouse} is local to one machine: set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 class Warehouse:

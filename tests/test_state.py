@@ -16,7 +16,7 @@ from loanbook.plans import analytics as A
 from loanbook.plans import incremental as I
 from loanbook.plans import schedules
 from loanbook.plans import staging as G
-from loanbook.sources.warehouse import Warehouse
+from loanbook.sources.warehouse import Warehouse, is_local_path, shared_root
 from tests.conftest import raw
 
 
@@ -36,6 +36,26 @@ def test_an_incomplete_version_is_never_read(spark, warehouse):
     assert Warehouse(spark, warehouse.root, "other_").read("analytics", "t").count() == 2
 
 
+class ClusterSession:
+    """Just the settings of a session on a cluster (made up for this test)."""
+
+    def __init__(self, **settings: str) -> None:
+        self.conf = {name.replace("_", "."): value for name, value in settings.items()}
+        self.sparkContext = self
+        self.master = "spark://host:7077"
+
+    def getCheckpointDir(self) -> None:
+        return None
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(ClusterSession(spark_sql_warehouse_dir="file:/home/me/spark-warehouse"))
+    assert shared_root(ClusterSession(spark_sql_warehouse_dir="hdfs://lake/tables/")) == "hdfs://lake/tables"
+    assert shared_root(ClusterSession(spark_checkpoint_dir="/mnt/shared/")) == "/mnt/shared"
+    assert is_local_path("/tmp") and not is_local_path("s3a://lake")
+
+
 LOANS = [{"loan_id": "L1", "term_months": 3, "origination_date": "2025-01-01"}]
 
 
