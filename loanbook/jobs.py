@@ -15,6 +15,7 @@ Parameters shared by many jobs:
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.functions import dates as D
 from loanbook.plans import allocation as AL
 from loanbook.plans import analytics as A
 from loanbook.plans import exposure as E
@@ -258,26 +260,33 @@ def _staged_or_error(load: Callable[[], DataFrame]) -> Callable[[], Callable[[],
         try:
             table = load()
         except Exception as error:  # the suite that needs this table reports the failure
+            reason = error  # Python forgets ``error`` after this block
+
             def failed() -> DataFrame:
-                raise error
+                raise reason
             return failed
         return lambda: table
     return run
 
 
-def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None,
+                   causes: dict[str, str] | None = None):
     """Stage everything, run all 41 checks and write the ``quality.report`` table; returns it.
 
     Each table is staged on its own: when one cannot be staged, the suites
-    that need it report a ``suite_error`` row and the others still run.
+    that need it report a ``suite_error`` row and the others still run;
+    ``causes`` receives their error messages.
     """
     wh = _warehouse(spark, warehouse, "quality-report")
-    raw = RawTables.read(spark, source_dir)
+
+    def raw(name: str) -> DataFrame:
+        return read_raw(spark, source_dir, name)
+
     customers, loans, installments, payments = RF.run_concurrently(
-        _staged_or_error(lambda: G.stage_customers(wh, raw.customers, run_ts)),
-        _staged_or_error(lambda: G.stage_loans(wh, raw.loans, run_ts)),
-        _staged_or_error(lambda: G.stage_installments(wh, raw.installments, raw.loans, run_ts)),
-        _staged_or_error(lambda: G.stage_payments(wh, raw.payments, raw.installments, run_ts)),
+        _staged_or_error(lambda: G.stage_customers(wh, raw("customers"), run_ts)),
+        _staged_or_error(lambda: G.stage_loans(wh, raw("loans"), run_ts)),
+        _staged_or_error(lambda: G.stage_installments(wh, raw("installments"), raw("loans"), run_ts)),
+        _staged_or_error(lambda: G.stage_payments(wh, raw("payments"), raw("installments"), run_ts)),
     )
     suites = [
         ("customers", lambda: Q.customers_suite(customers())),
@@ -287,13 +296,31 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse:
         ("cross_table", lambda: Q.referential_integrity(loans(), installments(), payments())
          .unionByName(Q.temporal_consistency(payments(), loans()))),
     ]
-    wh.commit(QUALITY, "report", Q.quality_report(spark, suites), Q.REPORT_SCHEMA)
+    wh.commit(QUALITY, "report", Q.quality_report(spark, suites, causes), Q.REPORT_SCHEMA)
     return wh.read(QUALITY, "report")
 
 
+def quality_run_log(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
+    """Run the quality report and append it to the log of all runs; returns the rows of this run.
+
+    Each failure says whether data broke a rule, staging refused the data, or the run itself broke, and why.
+    The log is the append-only table ``quality_runs`` of the warehouse: pass the same warehouse to keep one log.
+    """
+    wh = _warehouse(spark, warehouse, "quality-run-log")
+    moment = D.utc_instant(run_ts or dt.datetime.now(dt.timezone.utc))
+    causes: dict[str, str] = {}
+    report = quality_report(spark, source_dir, moment, wh, causes)
+    # One row per check: evaluated once, so that the log and the result are the same rows.
+    rows = Q.run_log_rows(report, causes, D.run_timestamp(moment)).collect()
+    run = spark.createDataFrame(rows, Q.RUN_LOG_SCHEMA)
+    wh.append_raw("quality_runs", run, Q.RUN_LOG_SCHEMA)
+    return run
+
+
 def quality_gate(spark: SparkSession, source_dir: str, run_ts=None, warehouse: Warehouse | None = None):
     """Pass/fail verdict over the quality report; status 1 also when the landed tables cannot be read."""
     try:
+        RawTables.read(spark, source_dir)  # fails on a file that is no table, before anything is staged
         report = quality_report(spark, source_dir, run_ts, warehouse)
         return spark.createDataFrame(Q.quality_gate(report).collect(), Q.unreadable_gate(spark).schema)
     except Exception:  # unreadable input is a failed gate, not a crash

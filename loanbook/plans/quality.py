@@ -52,6 +52,13 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("sample_ids", T.ArrayType(T.StringType())),
 ])
 
+RUN_LOG_SCHEMA = T.StructType([
+    T.StructField("run_ts", T.TimestampType()),
+    *REPORT_SCHEMA.fields[:5],
+    T.StructField("failure_kind", T.StringType()),
+    T.StructField("cause", T.StringType()),
+])
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -320,27 +327,55 @@ def suite_error_row(suite: str) -> tuple:
     return (suite, "suite_error", None, False, None, None, [])
 
 
-def _evaluate(name: str, build: Callable[[], DataFrame]) -> list[tuple]:
+def error_message(error: BaseException) -> str:
+    """The message of an error and those of everything that caused it, also inside Spark's tasks."""
+    messages = [str(error) or type(error).__name__]
+    cause = getattr(error, "java_exception", None) or getattr(error.__context__, "java_exception", None)
+    while cause is not None:
+        messages.append(cause.toString())
+        cause = cause.getCause()
+    return "\n".join(dict.fromkeys(messages))
+
+
+def _evaluate(name: str, build: Callable[[], DataFrame], causes: dict[str, str]) -> list[tuple]:
     try:
         return [tuple(r) for r in build().collect()]
-    except Exception:  # a suite that cannot run is reported, not raised
+    except Exception as error:  # a suite that cannot run is reported, not raised
         _log.exception("the %s suite could not run", name)
+        causes[name] = error_message(error)
         return [suite_error_row(name)]
 
 
-def quality_report(spark: SparkSession, suites: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
+def quality_report(spark: SparkSession, suites: Sequence[tuple[str, Callable[[], DataFrame]]],
+                   causes: dict[str, str] | None = None) -> DataFrame:
     """Run every suite, even when one fails, and put all results in one table.
 
     Each suite is evaluated on its own, as a concurrent Spark job (its report
     rows are few), so a suite that raises contributes one ``suite_error`` row
-    and the others still run.
+    and the others still run.  ``causes`` receives the error message of each
+    suite that could not run.
     """
+    causes = {} if causes is None else causes
     with ThreadPoolExecutor(max_workers=max(1, len(suites))) as pool:
-        results = [pool.submit(_evaluate, name, build) for name, build in suites]
+        results = [pool.submit(_evaluate, name, build, causes) for name, build in suites]
     rows = [row for result in results for row in result.result()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def run_log_rows(report: DataFrame, causes: dict[str, str], run_ts: Column) -> DataFrame:
+    """The report as log rows: when it ran, and whether bad data or a broken run failed each check.
+
+    ``rejected_data`` means that a guard of the staging layer refused the rows, as with a NULL key; any other
+    reason for which a suite could not run is an ``error``.
+    """
+    messages = report.sparkSession.createDataFrame(list(causes.items()), "suite string, cause string")
+    rejected = F.col("cause").contains("USER_RAISED_EXCEPTION")
+    kind = (F.when(F.col("passed"), None).when(F.col("cause").isNull(), "violations")
+            .when(rejected, "rejected_data").otherwise("error"))
+    return report.join(messages, "suite", "left").select(
+        run_ts.alias("run_ts"), *REPORT_SCHEMA.names[:5], kind.alias("failure_kind"), "cause")
+
+
 def standard_suites(customers: DataFrame, loans: DataFrame, installments: DataFrame,
                     payments: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The four table suites and the cross-table checks, 41 rules in all."""

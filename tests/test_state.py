@@ -143,3 +143,26 @@ def test_ageing_ignores_a_paid_installment_that_was_underpaid(spark):
                                      "loan_id string, due_date string, installment_status string, balance decimal(38,2)")
     rows = schedules.arrears_ageing_buckets(loans, balances.withColumn("due_date", F.to_date("due_date")), "2025-01-11").collect()
     assert [(r.dpd_bucket, r.loan_count, r.past_due_balance) for r in rows] == [("current", 1, 0), ("1-30", 1, 4)]
+
+
+def test_run_log_keeps_every_run_and_tells_bad_data_from_broken_runs(spark, warehouse, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    first = jobs.quality_run_log(spark, source, "2025-01-01T00:00:00", warehouse).collect()
+    assert {r.failure_kind for r in first} <= {None, "violations"} and all(r.cause is None for r in first)
+    for name in ("customers", "loans", "installments", "payments"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "payments":  # made up: a payment without its key, newer than all others
+            newest = rows.where("loaded_at is not null").orderBy(F.desc("loaded_at")).limit(1)
+            rows = rows.union(newest.withColumn("payment_id", F.lit(None).cast("string"))
+                              .withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 1 day")).select(rows.columns))
+        if name == "customers":
+            (tmp_path / "customers.parquet").write_text("not a table")
+        else:
+            rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    second = {r.suite: r for r in jobs.quality_run_log(spark, str(tmp_path), "2025-01-02T00:00:00", warehouse).collect()}
+    assert "NULL payment_id" in second["payments"].cause
+    assert second["payments"].failure_kind == "rejected_data"
+    assert second["customers"].failure_kind == "error" and second["customers"].cause
+    log = spark.read.parquet(warehouse.location("raw", "quality_runs"))
+    assert log.groupBy("run_ts").count().count() == 2
+    assert sorted(map(str, log.orderBy("run_ts").limit(len(first)).collect())) == sorted(map(str, first))
