@@ -1,6 +1,6 @@
 """Interleave sources so that every stretch of the corpus holds them in their target weights.
 
-The documents of a source are dealt at random into blocks of about equal size.  Blocks are scheduled
+The documents of a source are put in random order and cut into blocks of equal size.  Blocks are scheduled
 like tasks on one processor under proportionate fairness: block i of a source with weight w is released at
 slot floor((i - 1) / w) and due at slot ceil(i / w), and each slot goes to the released block that is
 due first.  So after any number of slots each source is less than one block away from its share.
@@ -15,10 +15,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = 1000
+#: Running sums of a source are taken over 2 ** RANGE_BITS ranges of the hash.
+RANGE_BITS = 12
 
 
 def tempered_weights(sizes: Mapping[str | None, int], power: float) -> dict[str | None, float]:
@@ -81,30 +83,53 @@ def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, floa
     return rows
 
 
-def interleave(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> DataFrame:
-    """All rows of ``docs`` with their slot in the mix, ordered by slot; other columns are kept.
+def place(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+    """All rows of ``docs`` with _place, _size and _from, and the phases that ``with_slot`` takes.
 
-    ``weights`` maps each source to its target weight; by default it is the size of the source to the
-    given power.  A null source counts as a source of its own, and a null text as empty.  Documents have a place by their
-    doc_id and text, so the result is the same on every run; a repeated row shares its block.
+    The documents of a source stand in the order of a hash (_place); _from counts the bytes of the source before a document.
+    Running sums are taken over small ranges of the hash, which start from the totals of the ranges before them.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    sizes = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum(size)).collect()}  # one row a source
+    sized = docs.withColumn("_size", size).withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("_range", F.shiftrightunsigned("_place", 64 - RANGE_BITS))
+    sizes: dict[str | None, int] = {}
+    starts = []
+    for source, part, n in sorted(sized.groupBy("source", "_range").agg(F.sum("_size")).collect(), key=lambda r: r[1]):  # a bounded number for each source
+        starts.append((source, part, sizes.get(source, 0)))
+        sizes[source] = sizes.get(source, 0) + n
     weights = weights or tempered_weights({s: max(1, n) for s, n in sizes.items()}, power)
     if missing := [s for s in sizes if weights.get(s, 0) <= 0]:
         raise ValueError(f"no weight above 0 for {missing}")
     blocks = {s: -(-max(1, n) // block_bytes) for s, n in sizes.items()}
-    phases = docs.sparkSession.createDataFrame(schedule(blocks, weights), "_name string, _from long, _to long, _start long, _period long, _slots array<long>")
-    counts = docs.sparkSession.createDataFrame(list(blocks.items()), "_source string, _blocks long")
-    place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    number = F.expr("cast(floor((shiftrightunsigned(_place, 11) / 9007199254740992D) * _blocks) as long)")
-    i, n = F.col("_block") - F.col("_from"), F.size("_slots")
+    phases = docs.sparkSession.createDataFrame(schedule(blocks, weights), "_name string, _first long, _last long, _start long, _period long, _slots array<long>")
+    before = docs.sparkSession.createDataFrame([(s, part, at, max(1, sizes[s]) - 1) for s, part, at in starts], "_source string, _part long, _before long, _end long")
+    so_far = F.sum("_size").over(Window.partitionBy("source", "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+    placed = (
+        sized.withColumn("_so_far", so_far)
+        .join(F.broadcast(before), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_part")))
+        .withColumn("_from", F.least(F.col("_before") + F.col("_so_far"), "_end"))  # an empty text may stand behind the last byte
+    )
+    return placed.select(*docs.columns, "_place", "_size", "_from"), phases
+
+
+def with_slot(rows: DataFrame, phases: DataFrame, block_bytes: int, byte: Column) -> DataFrame:
+    """Add the slot in which the given byte of each row's source is due."""
+    i, n = F.col("_block") - F.col("_first"), F.size("_slots")
     slot = F.col("_start") + F.col("_period") * F.floor(i / n) + F.get("_slots", (i % n).cast("int"))
     return (
-        docs.withColumn("_place", place).join(F.broadcast(counts), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_block", number)
-        .join(F.broadcast(phases), F.col("source").eqNullSafe(F.col("_name")) & (F.col("_block") >= F.col("_from")) & (F.col("_block") < F.col("_to")))
+        rows.withColumn("_block", F.floor(byte / block_bytes))
+        .join(F.broadcast(phases), F.col("source").eqNullSafe(F.col("_name")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_last")))
         .withColumn("slot", slot.cast("long"))
-        .repartitionByRange("slot", "_place").sortWithinPartitions("slot", "_place")
-        .select(*docs.columns, "slot")
+        .drop("_block", *phases.columns)
     )
+
+
+def interleave(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> DataFrame:
+    """All rows of ``docs`` with their slot in the mix, ordered by slot; other columns are kept.
+
+    ``weights`` maps each source to its target weight; by default it is the size of the source to the
+    given power.  A null source counts as a source of its own, and a null text as empty.  Documents have a place by their
+    doc_id and text, so the result is the same on every run.  A document has the slot of its first byte; a long one leaves the
+    slots of all blocks that it fills to itself.
+    """
+    placed, phases = place(docs, block_bytes, weights, power, seed)
+    return with_slot(placed, phases, block_bytes, F.col("_from")).repartitionByRange("slot", "_from", "_place").sortWithinPartitions("slot", "_from", "_place").select(*docs.columns, "slot")

@@ -171,6 +171,18 @@ def test_mix_keeps_all_rows(spark):
         mixing.interleave(docs, 500, {"a": 1.0})
 
 
+def test_mix_holds_the_weights_in_bytes_around_a_very_long_document(spark):
+    texts = ["x" * 100_000, *("y" * (50 + i % 100) for i in range(4000))]
+    docs = table(spark, texts, {0: "a"} | {i: "ab"[i % 2] for i in range(1, 4001)}).drop("slot")
+    rows = mixing.interleave(docs, 1000, {"a": 1.0, "b": 1.0}).select("source", "slot", F.length("text").alias("n")).collect()
+    size = {s: sum(r.n for r in rows if r.source == s) for s in "ab"}
+    long = next(r.slot for r in rows if r.n == 100_000)
+    for slot in range(0, 2 * size["b"] // 1000, 10):
+        inside = long < slot < long + 200  # the long document fills its slots only by their end
+        a, b = (sum(r.n for r in rows if r.source == s and r.slot < slot) for s in "ab")
+        assert inside or abs(a - b) <= 2500
+
+
 def test_empty_and_nameless_tables(spark):
     none = table(spark, [])
     for run in (jaccard_join.near_duplicates, quality.score_documents, quality.keep_good_documents, line_templates.drop_recurring_lines, licences.recognise_licences):
