@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from loanbook.llm import jaccard_join, line_templates, mixing, packing, quality, queries
 from loanbook.llm.scratch import saved
 
+#: Slots of the mix that are packed together, about 4 MB of text or 500 sequences.
+WINDOW_SLOTS = 16
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that are probably good by the votes of all quality rules."""
@@ -43,8 +46,15 @@ def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.byte_bpe_file(), queries.SEQUENCE_TOKENS)
+    """Where every piece of every document lies in training sequences of 2048 tokens, numbered in the order of the mix.
+
+    Each piece of a long document has a slot of its own, so the sources hold their weights over the sequences too.
+    """
+    placed, phases = mixing.place(docs, queries.MIX_BLOCK_BYTES)
+    pieces = packing.cut_into_pieces(placed, queries.byte_bpe_file(), queries.SEQUENCE_TOKENS, keep=("source", "_from", "_size"))
+    byte = F.col("_from") + F.floor(F.col("share_before") * F.col("_size"))
+    mixed = mixing.with_slot(pieces, phases, queries.MIX_BLOCK_BYTES, byte).drop("source", "_from", "_size", "share_before")
+    return packing.pack_in_order(mixed, queries.SEQUENCE_TOKENS, WINDOW_SLOTS)
 
 
 STAGES = [

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.llm import byte_bpe
 from loanbook.llm.id_files import with_end_ids
@@ -29,11 +30,12 @@ from loanbook.llm.ragged import text_batches
 from loanbook.llm.scratch import saved
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut what is longer than ``capacity``.
 
     All pieces of a cut document have ``capacity`` ids but for the first, which takes the rest.  A null
     or empty text is the end id alone.  Returns doc_id, piece, start, length and ids_crc32.
+    Columns of ``docs`` named in ``keep`` follow, and then share_before, the share of the document's ids before the piece.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,10 +51,18 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
             start = np.where(piece == 0, 0, first[row] + (piece - 1) * capacity)
             at = (start + (np.cumsum(counts) - counts)[row]).tolist()
             crc = [zlib.crc32(ids[a : a + n]) for a, n in zip(at, length.tolist())]
-            yield pa.record_batch([rows.column("doc_id").take(pa.array(row)), piece.astype(np.int32), start, length, pa.array(crc, pa.int64())], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = [rows.column("doc_id").take(pa.array(row)), piece.astype(np.int32), start, length, pa.array(crc, pa.int64())]
+            if keep:
+                columns += [*(rows.column(c).take(pa.array(row)) for c in keep), start / counts[row]]
+            yield pa.record_batch(columns, names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    kind = lambda column: docs.schema[column].dataType.simpleString()
+    schema = f"doc_id {kind('doc_id')}, piece int, start long, length long, ids_crc32 long"
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if keep:
+        schema += "".join(f", {c} {kind(c)}" for c in keep) + ", share_before double"
+        names += [*keep, "share_before"]
+    return docs.select("doc_id", "text", *keep).mapInArrow(cut, schema)
 
 
 def match_runs(lengths: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -82,6 +92,13 @@ def match_runs(lengths: list[tuple[int, int]], capacity: int) -> list[tuple[int,
     return moves
 
 
+def places(moves: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the documents with these ranks."""
+    first, length, sequence, each, offset = moves[np.searchsorted(moves[:, 0], rank, "right") - 1].T
+    steps = rank - first
+    return sequence + steps // each, offset + steps % each * length
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row of ``pieces`` a sequence_id and an offset in it; sequences have no holes.
 
@@ -104,16 +121,42 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         for batch in batches:
             at = batch.column("_place").to_numpy()
             rank = before[np.searchsorted(parts, at >> 33)] + (at & (1 << 33) - 1)
-            first, length, sequence, each, offset = moves[np.searchsorted(moves[:, 0], rank, "right") - 1].T
-            steps = rank - first
             kept = [batch.column(c) for c in names]
-            yield pa.record_batch([*kept, sequence + steps // each, offset + steps % each * length], [*names, "sequence_id", "offset"])
+            yield pa.record_batch([*kept, *places(moves, rank)], [*names, "sequence_id", "offset"])
 
     names = pieces.columns
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(assign, schema)
 
 
+def pack_in_order(pieces: DataFrame, capacity: int, window: int) -> DataFrame:
+    """Pack pieces so that the numbers of the sequences follow the column ``slot``, which is left out of the result.
+
+    Best-fit packing joins pieces from anywhere, which would undo any order.  So it runs over ``window`` slots at a
+    time: the first sequences hold exactly the pieces of the first window, and so on.  Within a window
+    sequences are numbered by the mean slot of their ids.  Each window may end with sequences that are not full.
+    """
+    names = [c for c in pieces.columns if c != "slot"]
+    kept = pieces.select(*names).schema
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("slot", "ascending"), *((c, "ascending") for c in names if c != "length")])
+        length, slot = rows.column("length").to_numpy(), rows.column("slot").to_numpy()
+        runs = [(int(n), int(times)) for n, times in zip(*np.unique(length, return_counts=True))][::-1]
+        sequence, offset = places(np.array(match_runs(runs, capacity), np.int64), np.arange(len(length)))
+        mean = np.bincount(sequence, slot * length) / np.bincount(sequence, length)
+        number = np.argsort(np.argsort(mean, kind="stable"), kind="stable")
+        return pa.table([*(rows.column(c) for c in names), number[sequence], offset, rows.column("_window")], [*names, "sequence_id", "offset", "_window"])
+
+    schema = T.StructType([*kept.fields]).add("sequence_id", "long").add("offset", "long")
+    windows = pieces.withColumn("_window", F.floor(F.col("slot") / window)).groupBy("_window")
+    packed = saved(windows.applyInArrow(fill, T.StructType([*schema.fields]).add("_window", "long")), "packed-windows")
+    sizes = sorted((r[0], r[1]) for r in packed.groupBy("_window").agg(F.max("sequence_id") + 1).collect())  # one row a window
+    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
+    first = packed.sparkSession.createDataFrame([(w, n) for (w, _), n in zip(sizes, before)], "_window long, _first long")
+    return packed.join(F.broadcast(first), "_window").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).select(*schema.names)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Encode, cut and pack whole documents: one row per piece with its sequence_id and offset."""
     return pack(saved(cut_into_pieces(docs, tokenizer, capacity), "pieces"), capacity)
