@@ -3,7 +3,9 @@
 Lines are sorted into a template tree of fixed depth: by number of words, then by the two leading words, where any word
 with a digit counts as a variable field.  Below a leaf the rest of a line is compared in up to four parts.
 A part that stands in enough documents is a fixed part of a template; one that doesn't is a variable field.
-A line belongs to a recurring template when at least three quarters of its parts are fixed.
+A line belongs to a recurring template when at least three quarters of its parts are fixed; parts of
+variable fields alone don't count.  Lines that are mostly figures, such as rows of tables, are compared figure by figure,
+and those without any word always stay.
 
 Documents that consist mostly of such lines are copies of each other rather than pages with boilerplate.
 They stay whole, for near-duplicate removal to decide on.
@@ -36,14 +38,18 @@ class Lines:
         starts, ends, self.words = word_bounds(data, offsets)
         codes = span_hashes(data, starts, ends)
         digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int32)])
-        codes[digits[ends] > digits[starts]] = 0
+        variable = digits[ends] > digits[starts]
+        fixed = np.concatenate([[0], np.cumsum(~variable)])
         edges = np.sort(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
         row = np.searchsorted(offsets, edges, "right") - 1
         # Empty texts share their offset with the next text; only the last of those has the line.
         self.first_line = np.searchsorted(edges, offsets[:-1], "right") - 1
         first = np.searchsorted(starts, edges)
         size = np.diff(np.append(first, len(starts)))
-        self.line = np.flatnonzero(size >= max(2, min_words))
+        n_fixed = fixed[first + size] - fixed[first]
+        figures = 2 * n_fixed < size
+        codes[variable & ~np.repeat(figures, size)] = 0
+        self.line = np.flatnonzero((size >= max(2, min_words)) & (n_fixed > 0))
         self.row, first, self.size = row[self.line], first[self.line], size[self.line]
 
         ahead, back = (np.full(len(codes) + 1, step, np.uint64) for step in (_ODD, pow(_ODD, -1, 1 << 64)))
@@ -52,11 +58,15 @@ class Lines:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * ahead[:-1])])
         span = lambda a, b: (sums[b] - sums[a]) * back[a]
         leaf = mix(span(first, first + 2) + self.size.astype(np.uint64))
-        self.parts = np.clip(self.size // 3, 1, 4)
-        self.of = np.repeat(np.arange(len(self.line)), self.parts)
-        part = np.arange(len(self.of)) - np.repeat(np.cumsum(self.parts) - self.parts, self.parts)
-        n, count, at = self.size[self.of], self.parts[self.of], first[self.of]
-        self.keys = mix(span(at + part * n // count, at + (part + 1) * n // count) + leaf[self.of] * np.uint64(3) + part.astype(np.uint64)).view(np.int64)
+        parts = np.clip(self.size // 3, 1, 4)
+        of = np.repeat(np.arange(len(self.line)), parts)
+        part = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+        n, count, at = self.size[of], parts[of], first[of]
+        begin, end = at + part * n // count, at + (part + 1) * n // count
+        worded = (fixed[end] > fixed[begin]) | figures[self.line][of]
+        self.of, part, begin, end = of[worded], part[worded], begin[worded], end[worded]
+        self.parts = np.bincount(self.of, minlength=len(self.line))
+        self.keys = mix(span(begin, end) + leaf[self.of] * np.uint64(3) + part.astype(np.uint64)).view(np.int64)
 
     def keys_per_document(self) -> np.ndarray:
         """Every part once per document."""

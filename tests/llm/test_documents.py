@@ -133,6 +133,15 @@ def test_recurring_lines_go_and_copies_stay(spark, monkeypatch):
         assert [rows[i].n_dropped for i in range(len(whole))] == [2] * len(texts) + [0] * (len(copies) + len(odd))
 
 
+def test_rows_of_numbers_stay_and_fields_between_words_go(spark):
+    rng = random.Random(8)
+    number = lambda: str(rng.randint(100, 99_999))
+    own = [" ".join(prose(rng, 30)) + f"\n{number()} {number()} {number()}\nTotal {number()} {number()} {number()}" for _ in range(8)]
+    texts = [f"{t}\nPrinted for the file on 2024 10 {i + 10}\nTotal 1 2 3" for i, t in enumerate(own)]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(8)] == own
+
+
 def test_licence_rules(spark):
     texts = [
         "Intro.\nLicensed under the Apache License, Version 2.0.\nText.", "This work is licensed under the GNU General Public License, version 3.",
