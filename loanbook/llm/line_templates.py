@@ -7,8 +7,8 @@ A line belongs to a recurring template when at least three quarters of its parts
 variable fields alone don't count.  Lines that are mostly figures, such as rows of tables, are compared figure by figure,
 and those without any word always stay.
 
-Documents that consist mostly of such lines are copies of each other rather than pages with boilerplate.
-They stay whole, for near-duplicate removal to decide on.
+Near-duplicates count as one document, so text that only copies of each other share stays in all of them, for
+near-duplicate removal to decide on.  Boilerplate goes from every page, however short the rest is.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.llm.jaccard_join import near_duplicates
 from loanbook.llm.ragged import mix, span_hashes, text_batches, word_bounds
 from loanbook.llm.scratch import saved
 
@@ -35,7 +36,7 @@ class Lines:
     """The lines with at least ``min_words`` words of a batch of texts, and the keys of their parts."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, min_words: int):
-        starts, ends, self.words = word_bounds(data, offsets)
+        starts, ends, _ = word_bounds(data, offsets)
         codes = span_hashes(data, starts, ends)
         digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int32)])
         variable = digits[ends] > digits[starts]
@@ -73,34 +74,35 @@ class Lines:
         tagged = mix(self.keys.view(np.uint64) + self.row[self.of].astype(np.uint64) * np.uint64(_ODD))
         return np.flatnonzero(~np.asarray(pd.Index(tagged).duplicated()))
 
-    def recurring(self, keys: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    def recurring(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and number of each line to drop, given the sorted keys of recurring parts."""
         known = np.zeros(len(self.keys), bool)
         if len(keys):
             known = keys[np.minimum(np.searchsorted(keys, self.keys), len(keys) - 1)] == self.keys
         drop = 4 * np.bincount(self.of[known], minlength=len(self.line)) >= 3 * self.parts
-        lost = np.bincount(self.row[drop], weights=self.size[drop], minlength=n_rows)
-        drop &= (2 * lost <= np.diff(self.words))[self.row]
         return self.row[drop], self.line[drop] - self.first_line[self.row[drop]]
 
 
 def recurring_parts(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """Keys of line parts that stand in at least ``min_docs`` documents."""
+    """Keys of line parts that stand in at least ``min_docs`` documents that are no near-duplicates of each other."""
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("_doc")).agg(F.min("component_id").alias("_first"))
+    group = F.xxhash64(F.coalesce(F.col("_first").cast("string"), "text"))
+    grouped = docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("_doc"), "left").select("text", group.alias("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_batches(batches):
+        for batch, data, offsets in text_batches(batches):
             lines = Lines(data, offsets, min_words)
-            yield pa.record_batch([lines.keys[lines.keys_per_document()]], ["key"])
+            once = lines.keys_per_document()
+            yield pa.record_batch([lines.keys[once], batch.column("group").take(pa.array(lines.row[lines.of[once]]))], ["key", "group"])
 
-    return docs.select("text").mapInArrow(run, "key long").groupBy("key").count().where(F.col("count") >= min_docs).select("key")
+    return grouped.mapInArrow(run, "key long, group long").distinct().groupBy("key").count().where(F.col("count") >= min_docs).select("key")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3) -> DataFrame:
     """All rows of ``docs`` with recurring lines taken out of text, and their number as n_dropped.
 
-    A line goes when its template stands in at least ``min_docs`` documents, unless such lines hold over
-    half of the document's words.  Lines with fewer than ``min_words`` words stay.  Null and
-    empty texts stay as they are.  A repeated row counts as another document.  An existing column n_dropped is replaced.
+    A line goes when its template stands in at least ``min_docs`` documents, where near-duplicates count as one.
+    Lines with fewer than ``min_words`` words stay.  Null and empty texts stay as they are.  An existing column n_dropped is replaced.
     """
     docs = docs.drop("n_dropped")
     found = saved(recurring_parts(docs, min_docs, min_words), "recurring-parts")
@@ -115,7 +117,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_batches(batches):
             keys = everywhere.value if small else np.unique(batch.column("_keys").flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            row, line = Lines(data, offsets, min_words).recurring(keys, batch.num_rows)
+            row, line = Lines(data, offsets, min_words).recurring(keys)
             texts = batch.column(at)
             if len(row):
                 cuts = np.flatnonzero(np.diff(row, prepend=-1))

@@ -133,6 +133,16 @@ def test_recurring_lines_go_and_copies_stay(spark, monkeypatch):
         assert [rows[i].n_dropped for i in range(len(whole))] == [2] * len(texts) + [0] * (len(copies) + len(odd))
 
 
+def test_short_pages_lose_their_boilerplate_and_edited_copies_keep_their_text(spark):
+    rng = random.Random(9)
+    shared = " ".join(prose(rng, 45))
+    own = [" ".join(prose(rng, 30)) for _ in range(6)]
+    lines = [" ".join(prose(rng, 40)) for _ in range(6)]
+    copies = ["\n".join([*lines[:i], lines[i] + " edited", *lines[i + 1 :]]) for i in range(6)]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, [f"{t}\n{shared}" for t in own] + [f"{t}\n{shared}" for t in copies])).collect()}
+    assert [rows[i] for i in range(12)] == own + copies
+
+
 def test_rows_of_numbers_stay_and_fields_between_words_go(spark):
     rng = random.Random(8)
     number = lambda: str(rng.randint(100, 99_999))
