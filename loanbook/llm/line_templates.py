@@ -28,6 +28,8 @@ from loanbook.llm.scratch import saved
 
 #: More recurring parts than this are joined to the documents instead of being sent to every task (8 bytes each).
 BROADCAST_PARTS = 4_000_000
+#: Lines of more words than this are passages, which recur from LONG_DOCS documents on.
+LONG_WORDS, LONG_DOCS = 50, 2
 _ODD = 0xD1342543DE82EF95
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
@@ -67,7 +69,8 @@ class Lines:
         worded = (fixed[end] > fixed[begin]) | figures[self.line][of]
         self.of, part, begin, end = of[worded], part[worded], begin[worded], end[worded]
         self.parts = np.bincount(self.of, minlength=len(self.line))
-        self.keys = mix(span(begin, end) + leaf[self.of] * np.uint64(3) + part.astype(np.uint64)).view(np.int64)
+        keys = mix(span(begin, end) + leaf[self.of] * np.uint64(3) + part.astype(np.uint64)).view(np.int64)
+        self.keys = keys & ~1 | (self.size[self.of] > LONG_WORDS)  # odd keys are those of long lines
 
     def keys_per_document(self) -> np.ndarray:
         """Every part once per document."""
@@ -84,7 +87,10 @@ class Lines:
 
 
 def recurring_parts(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """Keys of line parts that stand in at least ``min_docs`` documents that are no near-duplicates of each other."""
+    """Keys of line parts that stand in enough documents that are no near-duplicates of each other.
+
+    Those are ``min_docs``, or ``LONG_DOCS`` for parts of long lines.
+    """
     groups = near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("_doc")).agg(F.min("component_id").alias("_first"))
     group = F.xxhash64(F.coalesce(F.col("_first").cast("string"), "text"))
     grouped = docs.select("doc_id", "text").join(groups, F.col("doc_id") == F.col("_doc"), "left").select("text", group.alias("group"))
@@ -95,13 +101,15 @@ def recurring_parts(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame
             once = lines.keys_per_document()
             yield pa.record_batch([lines.keys[once], batch.column("group").take(pa.array(lines.row[lines.of[once]]))], ["key", "group"])
 
-    return grouped.mapInArrow(run, "key long, group long").distinct().groupBy("key").count().where(F.col("count") >= min_docs).select("key")
+    enough = F.when(F.col("key").bitwiseAND(1) == 1, min(min_docs, LONG_DOCS)).otherwise(min_docs)
+    return grouped.mapInArrow(run, "key long, group long").distinct().groupBy("key").count().where(F.col("count") >= enough).select("key")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3) -> DataFrame:
     """All rows of ``docs`` with recurring lines taken out of text, and their number as n_dropped.
 
-    A line goes when its template stands in at least ``min_docs`` documents, where near-duplicates count as one.
+    A line goes when its template stands in at least ``min_docs`` documents, where near-duplicates count as one;
+    for lines of over 50 words two are enough.
     Lines with fewer than ``min_words`` words stay.  Null and empty texts stay as they are.  An existing column n_dropped is replaced.
     """
     docs = docs.drop("n_dropped")

@@ -133,6 +133,14 @@ def test_recurring_lines_go_and_copies_stay(spark, monkeypatch):
         assert [rows[i].n_dropped for i in range(len(whole))] == [2] * len(texts) + [0] * (len(copies) + len(odd))
 
 
+def test_a_long_passage_of_two_documents_goes(spark):
+    rng = random.Random(10)
+    passage, short = " ".join(prose(rng, 60)), " ".join(prose(rng, 40))
+    own = [" ".join(prose(rng, 90)) + "\n" + short for _ in range(2)]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, [f"{t}\n{passage}" for t in own])).collect()}
+    assert [rows[i] for i in range(2)] == own
+
+
 def test_short_pages_lose_their_boilerplate_and_edited_copies_keep_their_text(spark):
     rng = random.Random(9)
     shared = " ".join(prose(rng, 45))
