@@ -67,19 +67,25 @@ RULES = [
 ]
 
 #: Each known sentence holds one of these words, so other sentences need no look.
-_CUE = r"(?i)licen[cs]e|permission|copyright|redistribut|software is provided|be liable|endorse|all rights reserved|\bcc0\b|under (a |the )?(cc[ -]by|creative commons)|mozilla public"
+_CUE = r"(?i)licen[cs]e|permission|copyright|redistribut|software\W+is\W+provided|be\W+liable|endorse|all\W+rights\W+reserved|\bcc0\b|under\W+((a|the)\W+)?(cc[ -]by|creative\W+commons)|mozilla\W+public"
 _KNOWN = re.compile("|".join(f"(?P<s{i}>{pattern})" for i, pattern in enumerate(SENTENCES.values())))
 _NAMES = list(SENTENCES)
-_BREAK = re.compile(r"(?<=[.!?;:])\s+|\s*\n\s*(?:[*#/]+\s*)?\n\s*|\n")
+#: A sentence ends at its mark or at an empty line, which may hold comment marks; "v." is no end.
+_BREAK = re.compile(r"(?<=[.!?;:])(?<![ ,(]v\.)\s+|\n[^\S\n]*(?:[*#/]+[^\S\n]*)?(?=\n)")
 _MARKS = re.compile(r"[^a-z0-9]+")
 
 
 def sentence_ids(text: str) -> list[tuple[int, str]]:
-    """Number and identifier of every known licence sentence of a text."""
+    """Number and identifier of every known licence sentence of a text.
+
+    Sentences may be wrapped.  A notice without a full stop can also be a single line among others.
+    """
     cue, found = re.compile(_CUE), []
     for number, sentence in enumerate(_BREAK.split(text)):
-        if cue.search(sentence) and (known := _KNOWN.fullmatch(_MARKS.sub(" ", sentence.lower()).strip())):
-            found.append((number, _NAMES[int(known.lastgroup[1:])]))
+        if cue.search(sentence):
+            lines = [line for line in sentence.split("\n") if cue.search(line)] if "\n" in sentence.strip() else []
+            known = [_KNOWN.fullmatch(_MARKS.sub(" ", part.lower()).strip()) for part in (sentence, *lines)]
+            found += [(number, name) for name in dict.fromkeys(_NAMES[int(k.lastgroup[1:])] for k in known if k)]
     return found
 
 

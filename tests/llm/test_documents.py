@@ -170,6 +170,33 @@ def test_licence_rules(spark):
     assert rows == [(0, "Apache-2.0"), (1, "GPL-3.0"), (2, "MIT"), (3, "MIT"), (3, "all-rights-reserved")]
 
 
+def test_wrapped_licence_texts(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted."""
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+    comment = "/*\n" + "\n".join(f" * {line}".rstrip() for line in mit.split("\n")) + "\n */"
+    texts = [mit, bsd, isc, gpl, comment, "A page\nAll rights reserved\nMore text"]
+    rows = sorted((r.doc_id, r.licence) for r in licences.recognise_licences(table(spark, texts)).collect())
+    assert rows == [(0, "MIT"), (1, "BSD-2-Clause"), (2, "ISC"), (3, "GPL-2.0-or-later"), (4, "MIT"), (5, "all-rights-reserved")]
+
+
 def test_schedule_stays_within_a_block_of_the_weights():
     slots = {"a": 500, "b": 333, "c": 166, None: 1}
     order = mixing.one_period(slots)
