@@ -14,6 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+_UNDER = r"(released|licen[cs]ed|distributed|available) under (the |an? )?(terms of (the )?)?"
+_MODIFY = r"redistribute it and or modify it under the terms of the "
+_GNU = {
+    "gpl": r"(gnu )?(general public licen[cs]e|gpl)",
+    "lgpl": r"(gnu )?((lesser|library) general public licen[cs]e|lgpl)",
+    "agpl": r"(gnu )?(affero general public licen[cs]e|agpl)",
+}
+_VERSIONS = {"2.1": "2 1", "2.0": "2( 0)?", "3.0": "3( 0)?"}
+
 #: Known sentences: identifier, and a pattern for the whole normalised sentence.
 SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
@@ -25,14 +34,13 @@ SENTENCES = {
     "bsd-binary": r"(2 )?redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r"(3 )?neither the name of .* may be used to endorse or promote products.*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
-    "mit-name": r"((this|the) (work|software|project|code|file|text) is )?(released|licensed|distributed|available) under the (terms of the )?mit licen[cs]e",
-    "bsd-name": r"((this|the) (work|software|project|code|file|text) is )?(released|licensed|distributed|available) under the (terms of the )?bsd licen[cs]e",
-    "apache-name": r"((this|the) (work|software|project|code|file|text) is )?(released|licensed|distributed|available) under the (terms of the )?apache licen[cs]e( version)? 2 0.*",
-    "gpl-2": r".*(released|licensed|distributed|available) under the (terms of the )?gnu general public licen[cs]e( version)? 2( 0)?( .*)?",
-    "gpl-3": r".*(released|licensed|distributed|available) under the (terms of the )?gnu general public licen[cs]e( version)? 3( 0)?( .*)?",
-    "gpl-redistribute": r"(this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e.*",
-    "gpl-either-2": r"either version 2 of the licen[cs]e.*",
-    "gpl-either-3": r"either version 3 of the licen[cs]e.*",
+    "mit-name": rf".*{_UNDER}mit licen[cs]e( .*)?",
+    "bsd-name": rf".*{_UNDER}((new|modified|revised|simplified|[234] clause) )?bsd ([234] clause )?(style )?licen[cs]e( .*)?",
+    "apache-name": rf".*{_UNDER}apache (software )?licen[cs]e( version)? v?2( 0)?( .*)?",
+    **{f"{kind}-{v}": rf".*{_UNDER}{name}( version)? ?v?{number}( .*)?" for kind, name in _GNU.items() for v, number in _VERSIONS.items()},
+    **{f"{kind}-notice-{v}": rf".*{_MODIFY}{name} .*version {number} .*any later version.*" for kind, name in _GNU.items() for v, number in _VERSIONS.items()},
+    **{f"{kind}-redistribute": rf".*{_MODIFY}{name}( .*)?" for kind, name in _GNU.items()},
+    **{f"gnu-either-{v}": rf"either version {number} of the licen[cs]e.*" for v, number in _VERSIONS.items()},
     "mpl-2": r".*subject to the terms of the mozilla public licen[cs]e v 2 0.*",
     "cc-by": r".*under (a |the )?(cc by|creative commons attribution) (4 0|3 0)( .*)?",
     "cc-by-sa": r".*under (a |the )?(cc by sa|creative commons attribution share ?alike) (4 0|3 0)( .*)?",
@@ -47,13 +55,12 @@ RULES = [
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("GPL-2.0-or-later", ("gpl-redistribute", "gpl-either-2")),
-    ("GPL-3.0-or-later", ("gpl-redistribute", "gpl-either-3")),
+    *((f"{kind.upper()}-{v}-or-later", (f"{kind}-notice-{v}",)) for kind in _GNU for v in _VERSIONS),
+    *((f"{kind.upper()}-{v}-or-later", (f"{kind}-redistribute", f"gnu-either-{v}")) for kind in _GNU for v in _VERSIONS),
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-name",)),
-    ("GPL-2.0", ("gpl-2",)),
-    ("GPL-3.0", ("gpl-3",)),
-    ("GPL", ("gpl-redistribute",)),
+    *((f"{kind.upper()}-{v}", (f"{kind}-{v}",)) for kind in _GNU for v in _VERSIONS),
+    *((kind.upper(), (f"{kind}-redistribute",)) for kind in _GNU),
     ("MPL-2.0", ("mpl-2",)),
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-grant",)),
@@ -67,11 +74,15 @@ RULES = [
 ]
 
 #: Each known sentence holds one of these words, so other sentences need no look.
-_CUE = r"(?i)licen[cs]e|permission|copyright|redistribut|software\W+is\W+provided|be\W+liable|endorse|all\W+rights\W+reserved|\bcc0\b|under\W+((a|the)\W+)?(cc[ -]by|creative\W+commons)|mozilla\W+public"
+_CUE = r"(?i)licen[cs]e|\b[al]?gpl|permission|copyright|redistribut|software\W+is\W+provided|be\W+liable|endorse|all\W+rights\W+reserved|\bcc0\b|under\W+((a|the)\W+)?(cc[ -]by|creative\W+commons)|mozilla\W+public"
 _KNOWN = re.compile("|".join(f"(?P<s{i}>{pattern})" for i, pattern in enumerate(SENTENCES.values())))
 _NAMES = list(SENTENCES)
-#: A sentence ends at its mark or at an empty line, which may hold comment marks; "v." is no end.
-_BREAK = re.compile(r"(?<=[.!?;:])(?<![ ,(]v\.)\s+|\n[^\S\n]*(?:[*#/]+[^\S\n]*)?(?=\n)")
+#: A sentence ends at its mark or at an empty line, which may hold comment marks; "v." is no end, nor is the colon of an SPDX tag.
+_BREAK = re.compile(r"(?<=[.!?;:])(?<![ ,(]v\.)(?<!-Identifier:)\s+|\n[^\S\n]*(?:[*#/]+[^\S\n]*)?(?=\n)")
+#: A tag holds identifiers joined by OR and AND; an exception follows WITH.
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[^\S\n]*({_ID}(?:[^\S\n]+(?:OR|AND|WITH)[^\S\n]+{_ID})*)")
+_JOINT = re.compile(r"\)*\s+WITH\s+\S+|\s+(?:OR|AND)\s+")
 _MARKS = re.compile(r"[^a-z0-9]+")
 
 
@@ -85,6 +96,7 @@ def sentence_ids(text: str) -> list[tuple[int, str]]:
         if cue.search(sentence):
             lines = [line for line in sentence.split("\n") if cue.search(line)] if "\n" in sentence.strip() else []
             known = [_KNOWN.fullmatch(_MARKS.sub(" ", part.lower()).strip()) for part in (sentence, *lines)]
+            found += [(number, f"spdx {name}") for tag in _SPDX.findall(sentence) for part in _JOINT.split(tag) if (name := part.strip(" ().").removesuffix("-"))]
             found += [(number, name) for name in dict.fromkeys(_NAMES[int(k.lastgroup[1:])] for k in known if k)]
     return found
 
@@ -92,7 +104,8 @@ def sentence_ids(text: str) -> list[tuple[int, str]]:
 def match_rules(ids: list[tuple[int, str]]) -> list[tuple[str, int, int]]:
     """Licence, first sentence and number of times, by the first rule that each sentence fits."""
     left, found = list(ids), {}
-    for licence, wanted in RULES:
+    tags = dict.fromkeys(name for _, name in ids if name.startswith("spdx "))
+    for licence, wanted in [*((name.removeprefix("spdx "), (name,)) for name in tags), *RULES]:
         while True:
             rows, at = [], 0
             for i, (_, name) in enumerate(left):

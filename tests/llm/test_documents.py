@@ -197,6 +197,26 @@ the Free Software Foundation; either version 2 of the License, or
     assert rows == [(0, "MIT"), (1, "BSD-2-Clause"), (2, "ISC"), (3, "GPL-2.0-or-later"), (4, "MIT"), (5, "all-rights-reserved")]
 
 
+def test_common_licence_notices(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    want = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This library is licensed under the BSD license.": ["BSD"],
+        "This library is licensed under the Apache License, Version 2.0 (the \"License\");": ["Apache-2.0"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0\nimport os": ["Apache-2.0", "GPL-2.0-only"],
+        gpl.format(""): ["GPL-3.0-or-later"],
+        gpl.format("Lesser "): ["LGPL-3.0-or-later"],
+        gpl.format("Affero "): ["AGPL-3.0-or-later"],
+        "Released under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+    }
+    rows = licences.recognise_licences(table(spark, list(want))).collect()
+    assert [sorted(r.licence for r in rows if r.doc_id == i) for i in range(len(want))] == list(want.values())
+
+
 def test_schedule_stays_within_a_block_of_the_weights():
     slots = {"a": 500, "b": 333, "c": 166, None: 1}
     order = mixing.one_period(slots)
