@@ -35,8 +35,8 @@ def with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     payload = F.coalesce("html", F.lit(""))
     keys = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).where(F.col("size") >= min_bytes)
     originals = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = keys.join(originals, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", payload.alias("html")).join(revisits, "page_id", "left").withColumn("digest", F.sha1("html"))
+    revisits = keys.join(originals, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
+    return pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("digest")).join(revisits, ["page_id", "digest"], "left")
 
 
 def _record(page: dict, date: str) -> list[bytes]:

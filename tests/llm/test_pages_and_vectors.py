@@ -33,6 +33,12 @@ def test_archives_round_trip(spark):
             assert gzip.decompress(raw[offset : offset + length]).startswith(b"WARC/1.1\r\n")
 
 
+def test_pages_that_share_an_id_keep_their_own_payload(spark):
+    pages = spark.createDataFrame([(1, "u", "a" * 50), (1, "u", "b" * 50), (2, "v", "a" * 50)], "page_id long, url string, html string")
+    rows = {(r.page_id, r.html[0]): r.refers_to for r in warc.with_originals(pages, 10).collect()}
+    assert rows == {(1, "a"): 2, (1, "b"): None, (2, "a"): None}
+
+
 def test_a_cut_archive_is_reported():
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     assert list(warc.split_records(iter([record[:9], record[9:] + record]))) == [record, record]
