@@ -10,13 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm import id_files, jaccard_join, licences, line_templates, mixing, nearest, packing, quality, token_counts, warc
+from loanbook.llm import id_files, jaccard_join, licences, line_templates, link_graph, mixing, nearest, packing, quality, token_counts, warc, whitening
 from loanbook.llm.scratch import new_folder, saved
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 512
 REVISIT_BYTES = 1000
 MIX_BLOCK_BYTES = 256 << 10
+#: Hosts and paths that are allowed or blocked whatever links to them.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def byte_bpe_file() -> str:
@@ -80,3 +88,13 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_join.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page's url passes, by rules or by the links between hosts."""
+    return link_graph.judge_urls(_table(spark, source_dir, "pages"), URL_RULES).drop("trust", "distrust")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on the eight components of largest variance, each scaled to unit variance."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"), components=8)
