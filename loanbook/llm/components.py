@@ -38,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
+        lowest = saved(both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low")), "lowest")  # a written side lets Spark split a hub's links
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         root = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(root, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")

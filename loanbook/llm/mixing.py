@@ -84,31 +84,32 @@ def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, floa
 
 
 def place(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> tuple[DataFrame, DataFrame]:
-    """All rows of ``docs`` with _place, _size and _from, and the phases that ``with_slot`` takes.
+    """Every row of ``docs`` as ``doc``, with source, _place, _size and _from, and the phases that ``with_slot`` takes.
 
     The documents of a source stand in the order of a hash (_place); _from counts the bytes of the source before a document.
+    A document has a byte more than its text, so that empty texts spread over blocks too.
     Running sums are taken over small ranges of the hash, which start from the totals of the ranges before them.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    sized = docs.withColumn("_size", size).withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("_range", F.shiftrightunsigned("_place", 64 - RANGE_BITS))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    sized = docs.select(F.struct("*").alias("doc"), "source", size.alias("_size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_place")).withColumn("_range", F.shiftrightunsigned("_place", 64 - RANGE_BITS))
     sizes: dict[str | None, int] = {}
     starts = []
     for source, part, n in sorted(sized.groupBy("source", "_range").agg(F.sum("_size")).collect(), key=lambda r: r[1]):  # a bounded number for each source
         starts.append((source, part, sizes.get(source, 0)))
         sizes[source] = sizes.get(source, 0) + n
-    weights = weights or tempered_weights({s: max(1, n) for s, n in sizes.items()}, power)
+    weights = weights or tempered_weights(sizes, power)
     if missing := [s for s in sizes if weights.get(s, 0) <= 0]:
         raise ValueError(f"no weight above 0 for {missing}")
-    blocks = {s: -(-max(1, n) // block_bytes) for s, n in sizes.items()}
+    blocks = {s: -(-n // block_bytes) for s, n in sizes.items()}
     phases = docs.sparkSession.createDataFrame(schedule(blocks, weights), "_name string, _first long, _last long, _start long, _period long, _slots array<long>")
-    before = docs.sparkSession.createDataFrame([(s, part, at, max(1, sizes[s]) - 1) for s, part, at in starts], "_source string, _part long, _before long, _end long")
+    before = docs.sparkSession.createDataFrame(starts, "_source string, _part long, _before long")
     so_far = F.sum("_size").over(Window.partitionBy("source", "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     placed = (
         sized.withColumn("_so_far", so_far)
         .join(F.broadcast(before), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_part")))
-        .withColumn("_from", F.least(F.col("_before") + F.col("_so_far"), "_end"))  # an empty text may stand behind the last byte
+        .withColumn("_from", F.col("_before") + F.col("_so_far"))
     )
-    return placed.select(*docs.columns, "_place", "_size", "_from"), phases
+    return placed.select("doc", "source", "_place", "_size", "_from"), phases
 
 
 def with_slot(rows: DataFrame, phases: DataFrame, block_bytes: int, byte: Column) -> DataFrame:
@@ -123,13 +124,19 @@ def with_slot(rows: DataFrame, phases: DataFrame, block_bytes: int, byte: Column
     )
 
 
+def in_mixed_order(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> DataFrame:
+    """Every row of ``docs`` as ``doc`` with its slot in the mix, ordered by slot."""
+    placed, phases = place(docs, block_bytes, weights, power, seed)
+    order = ("slot", "_from", "_place")
+    return with_slot(placed, phases, block_bytes, F.col("_from")).repartitionByRange(*order).sortWithinPartitions(*order).select("doc", "slot")
+
+
 def interleave(docs: DataFrame, block_bytes: int, weights: Mapping[str | None, float] | None = None, power: float = 0.5, seed: int = 11) -> DataFrame:
     """All rows of ``docs`` with their slot in the mix, ordered by slot; other columns are kept.
 
     ``weights`` maps each source to its target weight; by default it is the size of the source to the
     given power.  A null source counts as a source of its own, and a null text as empty.  Documents have a place by their
     doc_id and text, so the result is the same on every run.  A document has the slot of its first byte; a long one leaves the
-    slots of all blocks that it fills to itself.
+    slots of all blocks that it fills to itself.  A column ``slot`` of ``docs`` gives way to the new one.
     """
-    placed, phases = place(docs, block_bytes, weights, power, seed)
-    return with_slot(placed, phases, block_bytes, F.col("_from")).repartitionByRange("slot", "_from", "_place").sortWithinPartitions("slot", "_from", "_place").select(*docs.columns, "slot")
+    return in_mixed_order(docs, block_bytes, weights, power, seed).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "slot"), "slot")

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from loanbook.llm.id_files import with_end_ids
 from loanbook.llm.ragged import text_batches
 from loanbook.llm.scratch import saved
 
+#: Windows whose sequences are counted together.
+WINDOW_GROUP = 4096
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut what is longer than ``capacity``.
@@ -151,10 +154,17 @@ def pack_in_order(pieces: DataFrame, capacity: int, window: int) -> DataFrame:
     schema = T.StructType([*kept.fields]).add("sequence_id", "long").add("offset", "long")
     windows = pieces.withColumn("_window", F.floor(F.col("slot") / window)).groupBy("_window")
     packed = saved(windows.applyInArrow(fill, T.StructType([*schema.fields]).add("_window", "long")), "packed-windows")
-    sizes = sorted((r[0], r[1]) for r in packed.groupBy("_window").agg(F.max("sequence_id") + 1).collect())  # one row a window
-    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
-    first = packed.sparkSession.createDataFrame([(w, n) for (w, _), n in zip(sizes, before)], "_window long, _first long")
-    return packed.join(F.broadcast(first), "_window").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).select(*schema.names)
+    return packed.join(_first_numbers(packed), "_window").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).select(*schema.names)
+
+
+def _first_numbers(packed: DataFrame) -> DataFrame:
+    """How many sequences stand before each window: running totals within groups of windows, and over the groups."""
+    before = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = packed.groupBy("_window").agg((F.max("sequence_id") + 1).alias("_n")).withColumn("_group", F.floor(F.col("_window") / WINDOW_GROUP))
+    groups = sizes.groupBy("_group").agg(F.sum("_n").alias("_n"))  # one row for some 16 GB of text, so one task may add them up
+    groups = groups.select("_group", F.coalesce(F.sum("_n").over(before(Window.orderBy("_group"))), F.lit(0)).alias("_earlier"))
+    inside = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_group").orderBy("_window"))), F.lit(0))
+    return sizes.withColumn("_inside", inside).join(groups, "_group").select("_window", (F.col("_earlier") + F.col("_inside")).alias("_first"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:

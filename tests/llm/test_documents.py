@@ -245,6 +245,15 @@ def test_mix_keeps_all_rows(spark):
         mixing.interleave(docs, 500, {"a": 1.0})
 
 
+def test_mix_with_columns_of_its_own_names_and_a_source_of_empty_texts(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "word " * 20, "none" if i % 2 else "some", i, i) for i in range(2000)], "doc_id long, text string, source string, slot long, _block long")
+    rows = mixing.interleave(docs, 100).collect()
+    assert sorted((r.doc_id, r._block) for r in rows) == [(i, i) for i in range(2000)]
+    per_slot = Counter(r.slot for r in rows)
+    assert max(per_slot.values()) <= 100 and len(per_slot) > 1000
+    assert {tuple(r) for r in mixing.in_mixed_order(docs, 100).select("doc.*").collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_mix_holds_the_weights_in_bytes_around_a_very_long_document(spark):
     texts = ["x" * 100_000, *("y" * (50 + i % 100) for i in range(4000))]
     docs = table(spark, texts, {0: "a"} | {i: "ab"[i % 2] for i in range(1, 4001)}).drop("slot")
