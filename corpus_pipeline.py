@@ -42,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Put the documents in an order that holds all sources in their target weights throughout."""
-    return mixing.interleave(docs, queries.MIX_BLOCK_BYTES).select(*docs.columns)
+    return mixing.in_mixed_order(docs, queries.MIX_BLOCK_BYTES).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Each piece of a long document has a slot of its own, so the sources hold their weights over the sequences too.
     """
-    placed, phases = mixing.place(docs, queries.MIX_BLOCK_BYTES)
-    pieces = packing.cut_into_pieces(placed, queries.byte_bpe_file(), queries.SEQUENCE_TOKENS, keep=("source", "_from", "_size"))
+    placed, phases = mixing.place(docs.select("doc_id", "text", "source"), queries.MIX_BLOCK_BYTES)
+    pieces = packing.cut_into_pieces(placed.select("doc.doc_id", "doc.text", "source", "_from", "_size"), queries.byte_bpe_file(), queries.SEQUENCE_TOKENS, keep=("source", "_from", "_size"))
     byte = F.col("_from") + F.floor(F.col("share_before") * F.col("_size"))
     mixed = mixing.with_slot(pieces, phases, queries.MIX_BLOCK_BYTES, byte).drop("source", "_from", "_size", "share_before")
     return packing.pack_in_order(mixed, queries.SEQUENCE_TOKENS, WINDOW_SLOTS)
