@@ -34,6 +34,7 @@ from loanbook.plans import analytics as A
 from loanbook.plans import refresh as RF
 from loanbook.plans import staging as G
 from loanbook.sources import schemas as S
+from loanbook.sources.months import months_of
 from loanbook.sources.warehouse import Warehouse
 
 
@@ -60,18 +61,13 @@ def resume_payment_load(warehouse: Warehouse, raw_payments: DataFrame, raw_insta
 _FIGURES = ("payment_id", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
 
 
-def affected_dates(before: DataFrame, after: DataFrame, changed_installments: DataFrame | None = None) -> DataFrame:
+def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
     """Collection dates whose figures differ between two versions of staged payments (NULL included).
 
-    A payment that is new, gone or different counts on its old and its new date.  Payments of
-    installments whose staged row changed are affected too.
+    A payment that is new, gone or different counts on its old and its new date.
     """
     both = before.select(*_FIGURES, F.lit(-1).alias("_n")).unionByName(after.select(*_FIGURES, F.lit(1).alias("_n")))
-    dates = both.groupBy(*_FIGURES).agg(F.sum("_n").alias("_n")).where("_n != 0").select("payment_date")
-    if changed_installments is not None:
-        touched = after.join(changed_installments.select("installment_id"), "installment_id", "left_semi")
-        dates = dates.unionByName(touched.select("payment_date"))
-    return dates.distinct()
+    return both.groupBy(*_FIGURES).agg(F.sum("_n").alias("_n")).where("_n != 0").select("payment_date").distinct()
 
 
 def changed_installments(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -108,17 +104,21 @@ def _dates_to_refresh(warehouse: Warehouse, sources: dict[str, str]) -> list | N
     known = warehouse.read(A.ANALYTICS, "daily_collections").schema["collection_date"].metadata.get(_BUILT_FROM)
     if known is None:
         return None
-    try:
-        old = {name: warehouse.spark.read.parquet(folder) for name, folder in known.items()}
-    except AnalysisException:  # that version has been removed since
-        return None
-    new = {name: warehouse.read(G.STAGING, name) for name in sources}
-    moved = None
     if known == sources:
         return []
-    if known["installments"] != sources["installments"]:
-        moved = changed_installments(old["installments"], new["installments"])
-    return [r[0] for r in affected_dates(old["payments"], new["payments"], moved).collect()]
+    try:
+        old, new = (warehouse.folders_of(version["payments"]) for version in (known, sources))
+        # Months whose folder is the same in both versions hold the same payments.
+        changed = [m for m in old.keys() | new.keys() if old.get(m) != new.get(m)]
+        before, after = (warehouse.read_folders([f[m] for m in changed if m in f], S.STG_PAYMENTS) for f in (old, new))
+        dates = affected_dates(before, after)
+        if known["installments"] != sources["installments"]:
+            moved = changed_installments(warehouse.spark.read.parquet(known["installments"]), warehouse.read(G.STAGING, "installments"))
+            paid = warehouse.read(G.STAGING, "payments").join(moved, "installment_id", "left_semi")
+            dates = dates.union(paid.select("payment_date")).distinct()
+        return [r[0] for r in dates.collect()]
+    except AnalysisException:  # files of that version have been removed since
+        return None
 
 
 def refresh_collections(warehouse: Warehouse) -> DataFrame:
@@ -128,17 +128,17 @@ def refresh_collections(warehouse: Warehouse) -> DataFrame:
     its rows.  The affected dates follow from what changed since, whoever changed it: loads that
     stopped before their refresh, restaged installments and replayed stream batches are all caught up with.
 
-    Those dates are collected (at most one per calendar day, so their
-    number is bounded by the calendar, not by the data) and become a literal
-    filter that reaches the Parquet scan; staged payments are written sorted
-    by payment date, so row groups of untouched dates are skipped.
+    Staged payments are kept by month, and only months that were written since are compared.  The
+    dates are collected (at most one per calendar day, so their number is bounded by the calendar,
+    not by the data); payments are read from the folders of their months alone.
     """
-    payments, installments = (warehouse.read(G.STAGING, name) for name in ("payments", "installments"))
+    installments = warehouse.read(G.STAGING, "installments")
     sources = {name: warehouse.current(G.STAGING, name)[1] for name in ("payments", "installments")}
     dates = _dates_to_refresh(warehouse, sources)
     if dates is None:
-        mart = A.daily_collections(warehouse.spark, payments, installments)
+        mart = A.daily_collections(warehouse.spark, warehouse.read(G.STAGING, "payments"), installments)
     elif dates:
+        payments = warehouse.read(G.STAGING, "payments", months_of(dates))
         fresh = A.daily_collections(warehouse.spark, payments.where(_on_dates("payment_date", dates)), installments)
         stored = warehouse.read(A.ANALYTICS, "daily_collections")
         mart = stored.where(_off_dates("collection_date", dates)).unionByName(fresh)

@@ -24,6 +24,7 @@ ingest time, never load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +33,9 @@ from pyspark.sql import functions as F
 from loanbook.functions.dates import EPOCH, cohort_month, run_timestamp
 from loanbook.functions.text import normalize_code, title_case, trim_unicode
 from loanbook.operators.dedup import earliest_per_key, latest_per_key
-from loanbook.operators.merge import require_not_null, upsert
+from loanbook.operators.merge import require_not_null, upsert, upsert_newest
 from loanbook.sources import schemas as S
+from loanbook.sources.months import month_of
 from loanbook.sources.warehouse import Warehouse
 
 
@@ -193,9 +195,6 @@ def high_watermark(staged_payments: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ upserting jobs
 STAGING = "staging"
-# Staged payments are read by payment date (collections, refreshes of touched dates), so
-# each file is written sorted by it and date filters skip most row groups.
-CLUSTER_BY = {"payments": ("payment_date",)}
 
 
 def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
@@ -204,7 +203,7 @@ def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     # A table never written merges into an empty frame; the commit creates it.
     target = warehouse.read_or_empty(STAGING, name, schema)
     merged = require_not_null(upsert(target, source, key), key, f"staging.{name}")
-    warehouse.commit(STAGING, name, merged, schema, CLUSTER_BY.get(name, ()))
+    warehouse.commit(STAGING, name, merged, schema)
     return warehouse.read(STAGING, name)
 
 
@@ -224,6 +223,33 @@ def stage_installments(warehouse: Warehouse, raw_installments: DataFrame, raw_lo
     return _merge(warehouse, "installments", clean_installments(raw_installments, raw_loans, run_ts))
 
 
+def create_payments(warehouse: Warehouse) -> None:
+    """Create an empty ``staging.payments`` if absent."""
+    if not warehouse.exists(STAGING, "payments"):
+        warehouse.commit_months(STAGING, "payments", warehouse.spark.createDataFrame([], S.STG_PAYMENTS), S.STG_PAYMENTS, "payment_date")
+
+
+def merge_payments(warehouse: Warehouse, rows: DataFrame, order: Sequence[Column] | None = None) -> None:
+    """Upsert ``rows``, one per payment_id, into ``staging.payments``, writing only the months they touch.
+
+    Those are the months of the new rows and of the rows they replace, which a scan of the payment ids and dates finds.
+    With ``order`` a staged row stays if it comes first under it, so versions may arrive in any order.
+    """
+    if not warehouse.exists(STAGING, "payments"):
+        warehouse.commit_months(STAGING, "payments", require_not_null(rows, "payment_id", "staging.payments"), S.STG_PAYMENTS, "payment_date")
+        return
+    rows = rows.persist()
+    try:
+        replaced = warehouse.read(STAGING, "payments").join(rows.select("payment_id"), "payment_id", "left_semi")
+        touched = rows.select(month_of("payment_date")).union(replaced.select(month_of("payment_date"))).distinct()
+        months = {r[0] for r in touched.collect()}  # bounded by the calendar
+        target = warehouse.read(STAGING, "payments", months)
+        merged = upsert(target, rows, "payment_id") if order is None else upsert_newest(target, rows, "payment_id", order)
+        warehouse.commit_months(STAGING, "payments", require_not_null(merged, "payment_id", "staging.payments"), S.STG_PAYMENTS, "payment_date", months)
+    finally:
+        rows.unpersist()
+
+
 def current_watermark(warehouse: Warehouse) -> dt.datetime:
     """The watermark derived from the staged payments table (epoch when absent or empty)."""
     if not warehouse.exists(STAGING, "payments"):
@@ -246,6 +272,7 @@ def stage_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_installmen
     eligible = eligible_payments(raw_payments, raw_installments, mark)
     # The filters are pushed to Parquet, so row groups below the mark are skipped.
     if eligible.isEmpty():
-        warehouse.create_table(STAGING, "payments", S.STG_PAYMENTS)
-        return warehouse.read(STAGING, "payments")
-    return _merge(warehouse, "payments", clean_payments(eligible, run_ts))
+        create_payments(warehouse)
+    else:
+        merge_payments(warehouse, clean_payments(eligible, run_ts))
+    return warehouse.read(STAGING, "payments")

@@ -18,6 +18,9 @@ session catalog (``<namespace><layer>.<name>``) and re-pointed with
 ``ALTER TABLE ... SET LOCATION`` on every commit, so SQL views defined over
 catalog names always read current data.
 
+A large table that loads change in a few places is kept by month instead (``commit_months``, see ``sources.months``):
+its versions share the folders of the months that did not change.
+
 A single writer per table is assumed.  Old versions are kept; removing them is
 left to the operator's retention policy.
 """
@@ -26,11 +29,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.sources import months as M
+
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
 
@@ -80,6 +86,7 @@ class Warehouse:
         self.namespace = namespace
         self._current: dict[tuple[str, str], tuple[int, str]] = {}
         self._schemas: dict[tuple[str, str], T.StructType] = {}
+        self._months: dict[tuple[str, str], dict[int, str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, root: str | None = None) -> "Warehouse":
@@ -113,6 +120,12 @@ class Warehouse:
             columns = f"({ddl(schema)}) " if schema is not None else ""
             self.spark.sql(f"CREATE TABLE {table} {columns}USING parquet LOCATION '{location}'")
 
+    def _glob(self, pattern: str) -> list:
+        """Hadoop paths that match, in the file system of the pattern."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [file.getPath() for file in files]
+
     # -------------------------------------------------------------- raw layer
     def create_raw_table(self, name: str, schema: T.StructType) -> None:
         """Create the raw layer and a typed, append-only table if absent."""
@@ -138,17 +151,19 @@ class Warehouse:
             return cached
         location = self.location(layer, name)
         # One marker per complete version; data files are not listed.
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{location}/v*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        folders = [file.getPath().getParent().getName() for file in files]
+        folders = [marker.getParent().getName() for marker in self._glob(f"{location}/v*/_SUCCESS")]
         versions = [(int(match[1]), folder) for folder in folders if (match := _VERSION_FOLDER.fullmatch(folder))]
         if not versions:
             return None
         version, newest = max(versions)
         found = (version, f"{location}/{newest}")
         self._current[(layer, name)] = found
-        self._schemas[(layer, name)] = self.spark.read.parquet(found[1]).schema
-        self._register(layer, name, found[1], self._schemas[(layer, name)])
+        schema = self.spark.read.parquet(found[1]).schema
+        if own := M.listed_schema(schema):
+            self._use_months(layer, name, self.folders_of(found[1]), own)
+        else:
+            self._schemas[(layer, name)] = schema
+            self._register(layer, name, found[1], schema)
         return found
 
     def exists(self, layer: str, name: str) -> bool:
@@ -165,35 +180,64 @@ class Warehouse:
             return self.read(layer, name)
         return self.spark.createDataFrame([], schema)
 
-    def read(self, layer: str, name: str) -> DataFrame:
+    def read(self, layer: str, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """The current version; ``months`` picks the folders to read of a table kept by month."""
         found = self.current(layer, name)
         if found is None:
             raise LookupError(f"table {self.table_name(layer, name)} does not exist")
         schema = self._schemas.get((layer, name))
+        if (folders := self._months.get((layer, name))) is not None:
+            return self.read_folders([f for m, f in folders.items() if months is None or m in months], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(found[1])
 
-    def commit(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None,
-               cluster_by: tuple[str, ...] = ()) -> str:
+    def commit(self, layer: str, name: str, df: DataFrame, schema: T.StructType | None = None) -> str:
         """Write ``df`` as the next version of a table and make it current.
 
-        ``cluster_by`` sorts rows within each output file (a local sort, no
-        shuffle), so Parquet row-group statistics cover narrow ranges of those
-        columns and filters on them skip row groups.  A failing write never
-        becomes current, so the table stays unchanged.
+        A failing write never becomes current, so the table stays unchanged.
         """
         previous = self.current(layer, name)
         version = 0 if previous is None else previous[0] + 1
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         data = conform(df, schema) if schema is not None else df
-        if cluster_by:
-            data = data.sortWithinPartitions(*cluster_by)
         data.write.mode("errorifexists").parquet(folder)
         self._current[(layer, name)] = (version, folder)
         self._schemas[(layer, name)] = data.schema
         self._register(layer, name, folder, data.schema)
         return folder
 
+    # --------------------------------------------------- tables kept by month
+    def commit_months(self, layer: str, name: str, df: DataFrame, schema: T.StructType, date: str,
+                      months: Collection[int] | None = None) -> None:
+        """Write ``df`` in place of the given months of a table (default: of the whole table).
+
+        Rows belong to the month of the column ``date``.  Other months keep their files, and so do earlier
+        versions.  The new version counts once its list of folders is written, after the folders themselves.
+        """
+        previous = self.current(layer, name)
+        root = f"{self.location(layer, name)}/months-{uuid.uuid4().hex}"
+        M.write_folders(conform(df, schema), date, root)
+        written = {int(path.getName().split("=")[1]): f"{root}/{path.getName()}" for path in self._glob(f"{root}/{M.MONTH}=*")}
+        kept = {} if months is None else {m: f for m, f in self._months[(layer, name)].items() if m not in months}
+        version = 0 if previous is None else previous[0] + 1
+        folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        M.folder_list(self.spark, kept | written, schema).write.parquet(folder)
+        self._current[(layer, name)] = (version, folder)
+        self._use_months(layer, name, kept | written, schema)
+
+    def _use_months(self, layer: str, name: str, folders: dict[int, str], schema: T.StructType) -> None:
+        self._ensure_database(layer)
+        before = self._months.get((layer, name), {})
+        M.point_catalog(self.spark, self.table_name(layer, name), ddl(schema), before, folders, self.location(layer, name))
+        self._months[(layer, name)], self._schemas[(layer, name)] = folders, schema
+
+    def folders_of(self, version_folder: str) -> dict[int, str]:
+        """Month and folder for a version of a table kept by month."""
+        return dict(self.spark.read.parquet(version_folder).collect())
+
+    def read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def publish_view(self, layer: str, name: str, query_sql: str) -> str:
         """Register a SQL view that is evaluated against current tables on every read."""
         self._ensure_database(layer)
