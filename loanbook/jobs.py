@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions import dates as D
 from loanbook.plans import allocation as AL
 from loanbook.plans import analytics as A
+from loanbook.plans import disbursements as DB
+from loanbook.plans import early_warning as EW
 from loanbook.plans import exposure as E
 from loanbook.plans import incremental as I
 from loanbook.plans import refresh as RF
@@ -499,6 +501,18 @@ def incremental_daily_collections(spark: SparkSession, source_dir: str, cuts=DEF
                              alongside_first=stage_installments_first)
 
 
+# Dates of the default backfill of customers and loans.
+DEFAULT_DISBURSEMENT_CUTS = ("2022-01-01", "2024-01-01", "2025-01-01")
+
+
+def incremental_daily_disbursements(spark: SparkSession, source_dir: str, cuts=DEFAULT_DISBURSEMENT_CUTS, run_ts=None,
+                                    warehouse: Warehouse | None = None):
+    """Load customers and loans in batches, refreshing only the affected dates of the disbursements mart."""
+    wh = _warehouse(spark, warehouse, "incremental-disbursements")
+    raw = RawTables.read(spark, source_dir)
+    return DB.load_in_batches(wh, raw.customers, raw.loans, cuts, run_ts)
+
+
 # ------------------------------------------------------------- whole job
 def ingest_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
     """Append the landed files to the raw layer with their declared schemas; raw row counts."""
@@ -590,3 +604,9 @@ def vintage_default_curves(spark: SparkSession, source_dir: str):
     """Share of each origination cohort ever in default by months on book, to compare cohorts at equal age."""
     loans = G.clean_loans(read_raw(spark, source_dir, "loans"))
     return SN.vintage_default_curves(loans, SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))
+
+
+def early_warning_scores(spark: SparkSession, source_dir: str, score_month: str = "2025-06"):
+    """Risk of each performing loan to fall more than 60 days behind within three months, for collectors to call first."""
+    loans = G.clean_loans(read_raw(spark, source_dir, "loans"))
+    return EW.early_warning_scores(SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")), loans, score_month)

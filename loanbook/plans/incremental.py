@@ -78,30 +78,31 @@ def changed_installments(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select("installment_id")
 
 
-def _on_dates(col: str, dates: list) -> Column:
+def on_dates(col: str, dates: list) -> Column:
     """Filter for ``col`` in ``dates`` (a NULL in ``dates`` selects NULL dates).
 
     Plain ``IN`` / ``IS NULL`` so that the filter reaches the Parquet scan;
-    it is NULL, not FALSE, for other NULL dates, so negate it with ``_off_dates``.
+    it is NULL, not FALSE, for other NULL dates, so negate it with ``off_dates``.
     """
     known = [d for d in dates if d is not None]
     match = F.col(col).isin(known) if known else F.lit(False)
     return match | F.col(col).isNull() if None in dates else match
 
 
-def _off_dates(col: str, dates: list) -> Column:
+def off_dates(col: str, dates: list) -> Column:
     """Filter for ``col`` not in ``dates``, keeping NULL dates unless ``dates`` holds a NULL."""
-    return ~F.coalesce(_on_dates(col, dates), F.lit(False))
+    return ~F.coalesce(on_dates(col, dates), F.lit(False))
 
 
-_BUILT_FROM = "built_from"
+#: A mart's date column carries, under this name, the folders of the staging versions it was built from.
+BUILT_FROM = "built_from"
 
 
 def _dates_to_refresh(warehouse: Warehouse, sources: dict[str, str]) -> list | None:
     """Dates on which the mart lags behind current staging; None if it must be built anew."""
     if not warehouse.exists(A.ANALYTICS, "daily_collections"):
         return None
-    known = warehouse.read(A.ANALYTICS, "daily_collections").schema["collection_date"].metadata.get(_BUILT_FROM)
+    known = warehouse.read(A.ANALYTICS, "daily_collections").schema["collection_date"].metadata.get(BUILT_FROM)
     if known is None:
         return None
     if known == sources:
@@ -139,12 +140,12 @@ def refresh_collections(warehouse: Warehouse) -> DataFrame:
         mart = A.daily_collections(warehouse.spark, warehouse.read(G.STAGING, "payments"), installments)
     elif dates:
         payments = warehouse.read(G.STAGING, "payments", months_of(dates))
-        fresh = A.daily_collections(warehouse.spark, payments.where(_on_dates("payment_date", dates)), installments)
+        fresh = A.daily_collections(warehouse.spark, payments.where(on_dates("payment_date", dates)), installments)
         stored = warehouse.read(A.ANALYTICS, "daily_collections")
-        mart = stored.where(_off_dates("collection_date", dates)).unionByName(fresh)
+        mart = stored.where(off_dates("collection_date", dates)).unionByName(fresh)
     else:
         return warehouse.read(A.ANALYTICS, "daily_collections")
-    marked = F.col("collection_date").alias("collection_date", metadata={_BUILT_FROM: sources})
+    marked = F.col("collection_date").alias("collection_date", metadata={BUILT_FROM: sources})
     warehouse.commit(A.ANALYTICS, "daily_collections", mart.select(marked, *mart.columns[1:]))
     return warehouse.read(A.ANALYTICS, "daily_collections")
 

@@ -50,13 +50,14 @@ def listed_schema(schema: T.StructType) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(columns)) if columns else None
 
 
-def point_catalog(spark: SparkSession, table: str, columns: str, before: Mapping[int, str], now: Mapping[int, str], root: str) -> None:
-    """Create the partitioned table if absent, and point the partitions that differ at their new folders."""
-    if not spark.catalog.tableExists(table):
+def point_catalog(spark: SparkSession, table: str, columns: str, before: Mapping[int, str] | None, now: Mapping[int, str], root: str) -> None:
+    """Point the partitions that differ at their new folders; without ``before``, define the table anew."""
+    if before is None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # external, as all tables here: files stay
         spark.sql(f"CREATE TABLE {table} ({columns}, {MONTH} INT) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{root}/unlisted'")
         before = {}
     if gone := [m for m in before if before[m] != now.get(m)]:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({MONTH}={m})" for m in gone))  # external: files stay
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({MONTH}={m})" for m in gone))
     if new := [m for m in now if before.get(m) != now[m]]:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({MONTH}={m}) LOCATION '{now[m]}'" for m in new))
     spark.catalog.refreshTable(table)

@@ -201,6 +201,8 @@ class Warehouse:
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         data = conform(df, schema) if schema is not None else df
         data.write.mode("errorifexists").parquet(folder)
+        if self._months.pop((layer, name), None) is not None:  # kept by month until now
+            self.spark.sql(f"DROP TABLE {self.table_name(layer, name)}")  # external: files stay
         self._current[(layer, name)] = (version, folder)
         self._schemas[(layer, name)] = data.schema
         self._register(layer, name, folder, data.schema)
@@ -218,7 +220,7 @@ class Warehouse:
         root = f"{self.location(layer, name)}/months-{uuid.uuid4().hex}"
         M.write_folders(conform(df, schema), date, root)
         written = {int(path.getName().split("=")[1]): f"{root}/{path.getName()}" for path in self._glob(f"{root}/{M.MONTH}=*")}
-        kept = {} if months is None else {m: f for m, f in self._months[(layer, name)].items() if m not in months}
+        kept = {} if months is None else {m: f for m, f in self._months.get((layer, name), {}).items() if m not in months}
         version = 0 if previous is None else previous[0] + 1
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         M.folder_list(self.spark, kept | written, schema).write.parquet(folder)
@@ -227,7 +229,7 @@ class Warehouse:
 
     def _use_months(self, layer: str, name: str, folders: dict[int, str], schema: T.StructType) -> None:
         self._ensure_database(layer)
-        before = self._months.get((layer, name), {})
+        before = self._months.get((layer, name))
         M.point_catalog(self.spark, self.table_name(layer, name), ddl(schema), before, folders, self.location(layer, name))
         self._months[(layer, name)], self._schemas[(layer, name)] = folders, schema
 

@@ -44,7 +44,7 @@ def warehouse(spark) -> Warehouse:
 
 def raw(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """A raw table from dicts; missing columns are NULL, money and rates may be given as numbers."""
-    schema = S.RAW_SCHEMAS[name]
+    schema = {**S.RAW_SCHEMAS, "loan_snapshots": S.RAW_LOAN_SNAPSHOTS}[name]
     def value(field, v):
         if v is None:
             return None
