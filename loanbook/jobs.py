@@ -39,7 +39,7 @@ from loanbook.plans import schedules as SC
 from loanbook.plans import snapshots as SN
 from loanbook.plans import staging as G
 from loanbook.sources.raw import RawTables, read_raw
-from loanbook.sources.warehouse import Warehouse
+from loanbook.sources.warehouse import Warehouse, shared_root
 
 
 @dataclass(frozen=True)
@@ -295,8 +295,8 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse:
         ("loans", lambda: Q.loans_suite(loans())),
         ("installments", lambda: Q.installments_suite(installments())),
         ("payments", lambda: Q.payments_suite(payments())),
-        ("cross_table", lambda: Q.referential_integrity(loans(), installments(), payments())
-         .unionByName(Q.temporal_consistency(payments(), loans()))),
+        ("referential_integrity", lambda: Q.referential_integrity(loans(), installments(), payments())),
+        ("temporal_consistency", lambda: Q.temporal_consistency(payments(), loans())),
     ]
     wh.commit(QUALITY, "report", Q.quality_report(spark, suites, causes), Q.REPORT_SCHEMA)
     return wh.read(QUALITY, "report")
@@ -306,8 +306,9 @@ def quality_run_log(spark: SparkSession, source_dir: str, run_ts=None, warehouse
     """Run the quality report and append it to the log of all runs; returns the rows of this run.
 
     Each failure says whether data broke a rule, staging refused the data, or the run itself broke, and why.
-    The log is the append-only table ``quality_runs`` of the warehouse: pass the same warehouse to keep one log.
+    The log is the append-only table ``quality_runs`` of the warehouse, by default of one below the shared folder that all runs use.
     """
+    log = warehouse or Warehouse(spark, f"{shared_root(spark)}/loanbook/quality-runs", "lb_quality_runs_")
     wh = _warehouse(spark, warehouse, "quality-run-log")
     moment = D.utc_instant(run_ts or dt.datetime.now(dt.timezone.utc))
     causes: dict[str, str] = {}
@@ -315,7 +316,7 @@ def quality_run_log(spark: SparkSession, source_dir: str, run_ts=None, warehouse
     # One row per check: evaluated once, so that the log and the result are the same rows.
     rows = Q.run_log_rows(report, causes, D.run_timestamp(moment)).collect()
     run = spark.createDataFrame(rows, Q.RUN_LOG_SCHEMA)
-    wh.append_raw("quality_runs", run, Q.RUN_LOG_SCHEMA)
+    log.append_raw("quality_runs", run, Q.RUN_LOG_SCHEMA)
     return run
 
 

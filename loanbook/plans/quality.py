@@ -112,7 +112,7 @@ def smallest_keys(pairs: DataFrame, group: str, key: str, k: int = SAMPLE_SIZE)
             .groupBy(group).agg(F.sort_array(F.collect_list(key)).alias("sample_ids")))
 
 
-def _report_rows(meta: DataFrame) -> DataFrame:
+def report_rows(meta: DataFrame) -> DataFrame:
     """Fill defaults and put the report columns in order."""
     return meta.select(
         F.col("suite").cast("string"),
@@ -187,7 +187,7 @@ def run_suite(df: DataFrame, suite: str, key: str, rules: Sequence[Rule]) -> Dat
                         F.array().cast("array<string>").alias("sample_ids"))
             )
     report = reduce(DataFrame.unionByName, parts)
-    return _report_rows(report.orderBy("rule"))
+    return report_rows(report.orderBy("rule"))
 
 
 def customers_rules() -> list[Rule]:
@@ -298,7 +298,7 @@ def _cross_table_report(violations: DataFrame, checks: Sequence[tuple[str, str]]
               .select("rule", F.lit("cross_table").alias("suite"), "check", "column",
                       F.coalesce("violations", F.lit(0)).alias("violations"),
                       F.lit(None).cast("bigint").alias("observed"), "sample_ids"))
-    return _report_rows(report.orderBy("rule"))
+    return report_rows(report.orderBy("rule"))
 
 
 def referential_integrity(loans: DataFrame, installments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -376,19 +376,6 @@ def run_log_rows(report: DataFrame, causes: dict[str, str], run_ts: Column) -> D
         run_ts.alias("run_ts"), *REPORT_SCHEMA.names[:5], kind.alias("failure_kind"), "cause")
 
 
-def standard_suites(customers: DataFrame, loans: DataFrame, installments: DataFrame,
-                    payments: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """The four table suites and the cross-table checks, 41 rules in all."""
-    return [
-        ("customers", lambda: customers_suite(customers)),
-        ("loans", lambda: loans_suite(loans)),
-        ("installments", lambda: installments_suite(installments)),
-        ("payments", lambda: payments_suite(payments)),
-        ("cross_table", lambda: referential_integrity(loans, installments, payments)
-         .unionByName(temporal_consistency(payments, loans))),
-    ]
-
-
 def quality_gate(report: DataFrame) -> DataFrame:
     """One row: passed and failed totals over every report row, and status 0 only if nothing failed."""
     return report.agg(

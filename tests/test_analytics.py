@@ -103,10 +103,10 @@ def test_collections_split_on_time_and_late(spark):
     loans, customers, inst, pays = _book(
         spark, [_customer("C1")], [_loan("L1", "C1")],
         [_inst("I1", "L1", 1, "2025-03-05", "PAID")],
-        [_pay("P1", "I1", Decimal("2076250"), "2025-03-05"), _pay("P2", "I1", Decimal("934167"), "2025-03-06"),
+        [_pay("P1", "I1", Decimal("1500.50"), "2025-03-05"), _pay("P2", "I1", Decimal("700.25"), "2025-03-06"),
          _pay("P3", "I9", 5, "2025-03-06")])
     out = rows_by(A.daily_collections(spark, pays, inst), "collection_date")
     day = out[dt.date(2025, 3, 5)]
-    assert day["on_time_collected"] == Decimal("2076250.00") and day["late_collected"] == Decimal("0.00")
+    assert day["on_time_collected"] == Decimal("1500.50") and day["late_collected"] == Decimal("0.00")
     late = out[dt.date(2025, 3, 6)]
     assert late["late_pct"] == 100.0 and late["late_payment_count"] == 1 and late["payment_count"] == 1

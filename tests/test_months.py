@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from loanbook.plans import analytics as A
 from loanbook.plans import incremental as I
+from loanbook.plans import quality as Q
+from loanbook.plans import quality_by_month as QM
 from loanbook.plans import staging as G
 from loanbook.sources import months as M
 from loanbook.sources.warehouse import Warehouse
+from loanbook.streaming.followers import PaymentsSuiteFollower
 from tests.conftest import raw
 
 
@@ -106,3 +109,24 @@ def test_any_batches_equal_one_load(spark, warehouse, installments, tmp_path):
     assert sorted(map(str, staged.drop("loaded_at").collect())) == sorted(map(str, once.collect()))
     full = A.daily_collections(spark, staged, warehouse.read("staging", "installments"))
     assert sorted(map(str, mart.collect())) == sorted(map(str, full.collect()))
+
+
+def test_payment_rules_are_counted_again_only_for_changed_months(spark, warehouse, installments, monkeypatch):
+    rows = [payment(f"P{i:02}", None if i % 11 == 0 else f"2025-0{i % 3 + 1}-05", i, "2025-04-01", rng) for i, rng in enumerate(["CONFIRMED", "late", "odd"] * 12, 1)]
+    follow, counted, count = PaymentsSuiteFollower(), [], QM.count_by_month
+    monkeypatch.setattr(QM, "count_by_month", lambda df, date, key, rules, folders: counted.append(set(folders)) or count(df, date, key, rules, folders))
+    G.create_payments(warehouse)
+    for table in ([], rows, rows + [payment("P03", "2025-02-09", 5, "2025-05-01")], rows + [payment("P40", "2025-03-09", 5, "2025-06-01", "odd")]):
+        G.stage_payments(warehouse, raw(spark, "payments", table), installments)
+        follow(warehouse)
+        whole = Q.payments_suite(warehouse.read("staging", "payments"))
+        assert list(map(tuple, warehouse.read("quality", "payments_suite").collect())) == list(map(tuple, whole.collect()))
+    follow(warehouse)
+    assert counted == [{0, 202501, 202502, 202503}, {202501, 202502}, {202503}]
+
+
+def test_repeated_keys_within_a_month_are_counted(spark):
+    table = spark.createDataFrame([("A", dt.date(2025, 1, 1)), ("A", dt.date(2025, 1, 2)), ("B", dt.date(2025, 1, 2)), (None, None), (None, None)], "k string, d date")
+    rules = [Q.expect_row_count_above(4), Q.expect_unique("k"), Q.expect_not_null("k")]
+    report = QM.add_up(QM.count_by_month(table, "d", "k", rules, {202501: "a", 0: "b"}), "s", rules)
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, Q.run_suite(table, "s", "k", rules).collect()))
