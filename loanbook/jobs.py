@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions import dates as D
 from loanbook.plans import allocation as AL
 from loanbook.plans import analytics as A
+from loanbook.plans import arrears as AR
 from loanbook.plans import disbursements as DB
 from loanbook.plans import early_warning as EW
 from loanbook.plans import exposure as E
@@ -611,3 +612,20 @@ def early_warning_scores(spark: SparkSession, source_dir: str, score_month: str
     """Risk of each performing loan to fall more than 60 days behind within three months, for collectors to call first."""
     loans = G.clean_loans(read_raw(spark, source_dir, "loans"))
     return EW.early_warning_scores(SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")), loans, score_month)
+
+
+def collections_by_arrears_bucket(spark: SparkSession, source_dir: str):
+    """Monthly collections by how far behind the loan was when it paid, to see what each stage of arrears brings in."""
+    s = staged_view(spark, source_dir)
+    return AR.collections_by_arrears_bucket(s.payments, s.installments, SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))
+
+
+def survival_to_default(spark: SparkSession, source_dir: str):
+    """Probability that a loan of each product stays out of default up to each age, with running loans counted while observed."""
+    loans = G.clean_loans(read_raw(spark, source_dir, "loans"))
+    return AR.survival_to_default(loans, SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))
+
+
+def projected_arrears(spark: SparkSession, source_dir: str):
+    """Share of each month's open loans expected to be over 90 days behind within a year, beside what happened."""
+    return AR.projected_arrears(SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))

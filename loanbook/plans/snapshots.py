@@ -44,17 +44,24 @@ def stage_loan_snapshots(warehouse: Warehouse, raw: DataFrame, run_ts=None) -> D
     return warehouse.read("staging", "loan_snapshots")
 
 
-def _month_number(date: str) -> Column:
+def month_number(date: str) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def with_age(snapshots: DataFrame, loans: DataFrame) -> DataFrame:
+    """Columns of ``loans`` with the status and ``months_on_book`` of each snapshot since the month of origination."""
+    age = (month_number("snapshot_date") - month_number("origination_date")).cast("bigint")
+    states = snapshots.select("loan_id", "snapshot_date", "loan_status").join(loans, "loan_id")
+    return states.withColumn("months_on_book", age).where("months_on_book >= 0").drop("snapshot_date", "origination_date")
+
+
 def roll_rates(snapshots: DataFrame) -> DataFrame:
     """Loans and balances that moved from one days-past-due bucket to another between successive months.
 
     A window holds the months of one loan, so no self-join is needed; a loan makes no move after a missing month.
     """
     history = Window.partitionBy("loan_id").orderBy("month")
-    moves = snapshots.withColumn("month", _month_number("snapshot_date")).select(
+    moves = snapshots.withColumn("month", month_number("snapshot_date")).select(
         "snapshot_month", "month", F.col("dpd_bucket").alias("to_bucket"),
         F.lag("dpd_bucket").over(history).alias("from_bucket"),
         F.lag("principal_balance").over(history).alias("opening"), F.lag("month").over(history).alias("month_before"),
@@ -69,10 +76,7 @@ def vintage_default_curves(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Share of each origination cohort that was ever in default, by months on book."""
     valid = loans.where("is_valid").select("loan_id", "loan_cohort", "origination_date")
     cohorts = valid.groupBy("loan_cohort").agg(F.count(F.lit(1)).alias("loan_count"))
-    aged = snapshots.select("loan_id", "snapshot_date", "loan_status").join(valid, "loan_id").select(
-        "loan_id", "loan_cohort", "loan_status",
-        (_month_number("snapshot_date") - _month_number("origination_date")).cast("bigint").alias("months_on_book"),
-    ).where("months_on_book >= 0")
+    aged = with_age(snapshots, valid)
     first = F.min(F.when(F.col("loan_status") == "DEFAULT", F.col("months_on_book"))).over(Window.partitionBy("loan_id"))
     new = aged.withColumn("first_default", first).groupBy("loan_cohort", "months_on_book").agg(
         F.count_if(F.col("months_on_book") == F.col("first_default")).alias("new_defaults"))
