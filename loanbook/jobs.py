@@ -28,6 +28,7 @@ from loanbook.plans import allocation as AL
 from loanbook.plans import analytics as A
 from loanbook.plans import arrears as AR
 from loanbook.plans import disbursements as DB
+from loanbook.plans import drift as DR
 from loanbook.plans import early_warning as EW
 from loanbook.plans import exposure as E
 from loanbook.plans import incremental as I
@@ -629,3 +630,8 @@ def survival_to_default(spark: SparkSession, source_dir: str):
 def projected_arrears(spark: SparkSession, source_dir: str):
     """Share of each month's open loans expected to be over 90 days behind within a year, beside what happened."""
     return AR.projected_arrears(SN.clean_snapshots(read_raw(spark, source_dir, "loan_snapshots")))
+
+
+def payment_amount_drift(spark: SparkSession, source_dir: str):
+    """Ingest days whose payment amounts differ from recent history, which fixed limits miss."""
+    return DR.payment_amount_drift(staged_view(spark, source_dir).payments)
