@@ -118,7 +118,11 @@ def admitted_installments(raw_installments: DataFrame, raw_loans: DataFrame) ->
 def clean_installments(raw_installments: DataFrame, raw_loans: DataFrame,
                        run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
     """One cleaned, flagged row per admitted installment_id: the earliest due date wins."""
-    earliest = earliest_per_key(admitted_installments(raw_installments, raw_loans), "installment_id", "due_date")
+    return flag_installments(earliest_per_key(admitted_installments(raw_installments, raw_loans), "installment_id", "due_date"), run_ts)
+
+
+def flag_installments(earliest: DataFrame, run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Staging columns of raw installments that were already reduced to one row per installment_id."""
     status = normalize_code("installment_status")
     is_valid = all_of(
         F.col("installment_number") > 0,
