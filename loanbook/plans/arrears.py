@@ -38,11 +38,13 @@ def collections_by_arrears_bucket(payments: DataFrame, installments: DataFrame,
     # Payments have no bucket and so come first on their day: a snapshot counts from the next day on.
     before = Window.partitionBy("loan_id").orderBy("day", F.col("dpd_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     placed = paid.unionByName(states, allowMissingColumns=True).withColumn("bucket", F.last("dpd_bucket", ignorenulls=True).over(before))
-    by_loan = placed.where("n IS NOT NULL").groupBy(
-        "loan_id", F.date_format("day", "yyyy-MM").alias("collection_month"), F.coalesce("bucket", F.lit(NO_BUCKET)).alias("dpd_bucket"),
-    ).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-    return by_loan.groupBy("collection_month", "dpd_bucket").agg(
-        F.sum("n").alias("payment_count"), F.count("*").alias("loan_count"), F.sum("amount").cast("decimal(38,2)").alias("total_collected"))
+    month, bucket = F.date_format("day", "yyyy-MM"), F.coalesce("bucket", F.lit(NO_BUCKET))
+    groups = placed.where("n IS NOT NULL").withColumns({"collection_month": month, "dpd_bucket": bucket})
+    # A loan has one snapshot a month, so its payments of one month and bucket follow each other: the first of them counts the loan.
+    group = F.struct("collection_month", "dpd_bucket")
+    is_first = ~group.eqNullSafe(F.lag(group).over(Window.partitionBy("loan_id").orderBy("day")))
+    return groups.withColumn("is_first", is_first).groupBy("collection_month", "dpd_bucket").agg(
+        F.sum("n").alias("payment_count"), F.count_if("is_first").alias("loan_count"), F.sum("amount").cast("decimal(38,2)").alias("total_collected"))
 
 
 def survival_to_default(loans: DataFrame, snapshots: DataFrame) -> DataFrame:

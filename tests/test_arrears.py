@@ -12,6 +12,7 @@ import pytest
 from loanbook.plans import arrears as A
 from loanbook.plans import snapshots as SN
 from loanbook.plans import staging as G
+from loanbook.sources import schemas as S
 from tests.conftest import raw, rows_by
 
 
@@ -69,3 +70,11 @@ def test_projection_applies_the_past_moves_twelve_times(spark):
         ("2023-02", "31-60"): (1, 0.0, 0.0, 1.0, 0.0)}
     early = rows_by(A.projected_arrears(snapshots(spark, rows[:8] + rows[-1:])).where("start_month = '2023-02'"), "from_bucket")
     assert early["0"]["behind_share"] == found["2023-02", "0"][1] and early["0"]["actual_behind_share"] is None
+
+
+def test_collections_count_loans_without_a_group_for_each_loan_and_month(spark):
+    """Sums go straight to months and buckets: groups of every loan and month would fill the memory of a task."""
+    staged = [spark.createDataFrame([], schema) for schema in (S.STG_PAYMENTS, S.STG_INSTALLMENTS, S.STG_LOAN_SNAPSHOTS)]
+    plan = A.collections_by_arrears_bucket(*staged)._jdf.queryExecution().analyzed().toString()
+    groupings = [line.split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert groupings and not [g for g in groupings if "loan_id" in g and ("month" in g or "yyyy-MM" in g)]
