@@ -144,3 +144,15 @@ def test_refresh_keeps_an_untouched_null_date(spark, tmp_path):
     mart = I.load_in_batches(wh, pays, inst, ["2025-02-01T00:00:00+00:00"])
     full = A.daily_collections(spark, wh.read("staging", "payments"), wh.read("staging", "installments"))
     assert _same(mart, full, full.columns) and mart.count() == 2
+
+
+def test_a_payment_load_does_not_compute_its_rows_only_to_see_whether_there_are_any(spark, warehouse, monkeypatch):
+    """The join with all installments behind the rows would run twice.  All rows are made up for the test."""
+    probes = []
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda df: probes.append(df) or not df.take(1))
+    installments = raw(spark, "installments", [{"installment_id": "I1"}])
+    payments = raw(spark, "payments", [{"payment_id": "P1", "installment_id": "I1", "payment_amount": 5, "loaded_at": "2025-01-01T02:00:00"}])
+    assert G.stage_payments(warehouse, payments, installments).count() == 1
+    version = warehouse.current(G.STAGING, "payments")
+    assert G.stage_payments(warehouse, payments, installments).count() == 1  # nothing new: the table stays as it is
+    assert warehouse.current(G.STAGING, "payments") == version and not probes
