@@ -36,6 +36,7 @@ from loanbook.operators.dedup import earliest_per_key, latest_per_key
 from loanbook.operators.merge import require_not_null, upsert, upsert_newest
 from loanbook.sources import schemas as S
 from loanbook.sources.months import month_of
+from loanbook.sources.small import empty
 from loanbook.sources.warehouse import Warehouse
 
 
@@ -199,6 +200,8 @@ def high_watermark(staged_payments: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ upserting jobs
 STAGING = "staging"
+#: Rows of the latest load, before they are merged.
+LOADS = "loads"
 
 
 def _merge(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
@@ -230,7 +233,7 @@ def stage_installments(warehouse: Warehouse, raw_installments: DataFrame, raw_lo
 def create_payments(warehouse: Warehouse) -> None:
     """Create an empty ``staging.payments`` if absent."""
     if not warehouse.exists(STAGING, "payments"):
-        warehouse.commit_months(STAGING, "payments", warehouse.spark.createDataFrame([], S.STG_PAYMENTS), S.STG_PAYMENTS, "payment_date")
+        warehouse.commit_months(STAGING, "payments", empty(warehouse.spark, S.STG_PAYMENTS), S.STG_PAYMENTS, "payment_date")
 
 
 def merge_payments(warehouse: Warehouse, rows: DataFrame, order: Sequence[Column] | None = None) -> bool:
@@ -240,23 +243,25 @@ def merge_payments(warehouse: Warehouse, rows: DataFrame, order: Sequence[Column
 
     Those are the months of the new rows and of the rows they replace, which a scan of the payment ids and dates finds.
     With ``order`` a staged row stays if it comes first under it, so versions may arrive in any order.
+
+    The rows are needed several times, so they are first written to ``loads.payments``.  Cached rows would keep as many
+    partitions as a shuffle, however few they are, and every later step would run as many tasks.
     """
+    rows = require_not_null(rows, "payment_id", "staging.payments")
     if not warehouse.exists(STAGING, "payments"):
-        warehouse.commit_months(STAGING, "payments", require_not_null(rows, "payment_id", "staging.payments"), S.STG_PAYMENTS, "payment_date")
-        return True
-    rows = rows.persist()
-    try:
-        replaced = warehouse.read(STAGING, "payments").join(rows.select("payment_id"), "payment_id", "left_semi")
-        touched = rows.select(month_of("payment_date")).union(replaced.select(month_of("payment_date"))).distinct()
-        months = {r[0] for r in touched.collect()}  # bounded by the calendar
-        if not months:
-            return False
-        target = warehouse.read(STAGING, "payments", months)
-        merged = upsert(target, rows, "payment_id") if order is None else upsert_newest(target, rows, "payment_id", order)
-        warehouse.commit_months(STAGING, "payments", require_not_null(merged, "payment_id", "staging.payments"), S.STG_PAYMENTS, "payment_date", months)
+        warehouse.commit_months(STAGING, "payments", rows, S.STG_PAYMENTS, "payment_date")
         return True
-    finally:
-        rows.unpersist()
+    warehouse.commit(LOADS, "payments", rows, S.STG_PAYMENTS)
+    rows = warehouse.read(LOADS, "payments")
+    replaced = warehouse.read(STAGING, "payments").join(rows.select("payment_id"), "payment_id", "left_semi")
+    touched = rows.select(month_of("payment_date")).union(replaced.select(month_of("payment_date"))).distinct()
+    months = {r[0] for r in touched.collect()}  # bounded by the calendar
+    if not months:
+        return False
+    target = warehouse.read(STAGING, "payments", months)
+    merged = upsert(target, rows, "payment_id") if order is None else upsert_newest(target, rows, "payment_id", order)
+    warehouse.commit_months(STAGING, "payments", merged, S.STG_PAYMENTS, "payment_date", months)
+    return True
 
 
 def current_watermark(warehouse: Warehouse) -> dt.datetime:

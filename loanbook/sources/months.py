@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.sources.small import few_rows
+
 #: Name of the folders and of the catalog's partition column.
 MONTH = "_month"
 #: The list carries the columns of the table itself under this name.
@@ -40,8 +42,8 @@ def write_folders(df: DataFrame, date: str, root: str) -> None:
 
 def folder_list(spark: SparkSession, folders: Mapping[int, str], schema: T.StructType) -> DataFrame:
     """The months and folders of one version, as written; ``schema`` describes the table's own columns."""
-    fields = [T.StructField("month", T.IntegerType(), metadata={COLUMNS: schema.json()}), T.StructField("folder", T.StringType())]
-    return spark.createDataFrame(sorted(folders.items()), T.StructType(fields)).coalesce(1)
+    listed = few_rows(spark, sorted(folders.items()), "month int, folder string")
+    return listed.select(F.col("month").alias("month", metadata={COLUMNS: schema.json()}), "folder")
 
 
 def listed_schema(schema: T.StructType) -> T.StructType | None:

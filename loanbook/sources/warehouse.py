@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.sources import months as M
+from loanbook.sources.small import empty
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
@@ -87,6 +88,7 @@ class Warehouse:
         self._current: dict[tuple[str, str], tuple[int, str]] = {}
         self._schemas: dict[tuple[str, str], T.StructType] = {}
         self._months: dict[tuple[str, str], dict[int, str]] = {}
+        self._listed: dict[str, dict[int, str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, root: str | None = None) -> "Warehouse":
@@ -131,7 +133,7 @@ class Warehouse:
         """Create the raw layer and a typed, append-only table if absent."""
         path = self.location("raw", name)
         if not self.spark.catalog.tableExists(self.table_name("raw", name)):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+            empty(self.spark, schema).write.mode("append").parquet(path)
             self._register("raw", name, path, schema)
 
     def append_raw(self, name: str, df: DataFrame, schema: T.StructType) -> None:
@@ -172,13 +174,13 @@ class Warehouse:
     def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create the layer and an empty typed table if absent; do nothing otherwise."""
         if not self.exists(layer, name):
-            self.commit(layer, name, self.spark.createDataFrame([], schema), schema)
+            self.commit(layer, name, empty(self.spark, schema), schema)
 
     def read_or_empty(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """The current version, or an empty frame of ``schema`` for a table never written."""
         if self.exists(layer, name):
             return self.read(layer, name)
-        return self.spark.createDataFrame([], schema)
+        return empty(self.spark, schema)
 
     def read(self, layer: str, name: str, months: Collection[int] | None = None) -> DataFrame:
         """The current version; ``months`` picks the folders to read of a table kept by month."""
@@ -224,7 +226,7 @@ class Warehouse:
         version = 0 if previous is None else previous[0] + 1
         folder = f"{self.location(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         M.folder_list(self.spark, kept | written, schema).write.parquet(folder)
-        self._current[(layer, name)] = (version, folder)
+        self._current[(layer, name)], self._listed[folder] = (version, folder), kept | written
         self._use_months(layer, name, kept | written, schema)
 
     def _use_months(self, layer: str, name: str, folders: dict[int, str], schema: T.StructType) -> None:
@@ -234,11 +236,13 @@ class Warehouse:
         self._months[(layer, name)], self._schemas[(layer, name)] = folders, schema
 
     def folders_of(self, version_folder: str) -> dict[int, str]:
-        """Month and folder for a version of a table kept by month."""
-        return dict(self.spark.read.parquet(version_folder).collect())
+        """Month and folder for a version of a table kept by month; a version never changes, so its list is read once."""
+        if version_folder not in self._listed:
+            self._listed[version_folder] = dict(self.spark.read.parquet(version_folder).collect())
+        return self._listed[version_folder]
 
     def read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
 
     def publish_view(self, layer: str, name: str, query_sql: str) -> str:
         """Register a SQL view that is evaluated against current tables on every read."""
