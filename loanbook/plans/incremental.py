@@ -61,13 +61,22 @@ def resume_payment_load(warehouse: Warehouse, raw_payments: DataFrame, raw_insta
 _FIGURES = ("payment_id", "installment_id", "payment_date", "payment_amount", "is_reversed", "is_pending")
 
 
+def _figures_by_date(payments: DataFrame) -> DataFrame:
+    """Per date the number of payments and the sums of both halves of a 64-bit hash of their figures (NULL flags included)."""
+    row = F.xxhash64(*_FIGURES, *[F.isnull(c) for c in _FIGURES])  # the hash itself skips NULLs
+    halves = payments.select("payment_date", F.shiftrightunsigned(row, 32).alias("high"), row.bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"))
+    return halves.groupBy("payment_date").agg(F.count(F.lit(1)).alias("n"), F.sum("high").alias("high"), F.sum("low").alias("low"))
+
+
 def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
     """Collection dates whose figures differ between two versions of staged payments (NULL included).
 
-    A payment that is new, gone or different counts on its old and its new date.
+    A payment that is new, gone or different counts on its old and its new date.  Each version is reduced to one row per
+    date where it is read, so no payment is shuffled.
     """
-    both = before.select(*_FIGURES, F.lit(-1).alias("_n")).unionByName(after.select(*_FIGURES, F.lit(1).alias("_n")))
-    return both.groupBy(*_FIGURES).agg(F.sum("_n").alias("_n")).where("_n != 0").select("payment_date").distinct()
+    both = _figures_by_date(before).unionByName(_figures_by_date(after).select("payment_date", *[(-F.col(c)).alias(c) for c in ("n", "high", "low")]))
+    sums = both.groupBy("payment_date").agg(*[F.sum(c).alias(c) for c in ("n", "high", "low")])
+    return sums.where("n != 0 OR high != 0 OR low != 0").select("payment_date")
 
 
 def changed_installments(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,9 +92,10 @@ def on_dates(col: str, dates: list) -> Column:
 
     Plain ``IN`` / ``IS NULL`` so that the filter reaches the Parquet scan;
     it is NULL, not FALSE, for other NULL dates, so negate it with ``off_dates``.
+    The list is one SQL text: as separate column objects, a few years of days take seconds to build.
     """
-    known = [d for d in dates if d is not None]
-    match = F.col(col).isin(known) if known else F.lit(False)
+    known = ", ".join(f"DATE'{d.isoformat()}'" for d in dates if d is not None)
+    match = F.expr(f"`{col}` IN ({known})") if known else F.lit(False)
     return match | F.col(col).isNull() if None in dates else match
 
 
