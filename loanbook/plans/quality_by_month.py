@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanbook.plans import quality as Q
 from loanbook.sources.months import month_of
+from loanbook.sources.small import few_rows
 
 COUNTS = "month int, folder string, rule int, counted bigint, sample_ids array<string>"
 
@@ -41,13 +42,13 @@ def count_by_month(df: DataFrame, date: str, key: str, rules: Sequence[Q.Rule],
             counts = counts.union(repeated.groupBy("month", "rule").agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0))))
             keys = keys.union(repeated.where("count > 1").select(part, "key"))
     samples = Q.smallest_keys(keys, "part", "key").select("part.*", "sample_ids")
-    named = df.sparkSession.createDataFrame(list(folders.items()), "month int, folder string")
+    named = few_rows(df.sparkSession, folders.items(), "month int, folder string")
     return counts.join(samples, ["month", "rule"], "left").join(named, "month").select("month", "folder", "rule", "counted", "sample_ids")
 
 
 def add_up(counts: DataFrame, suite: str, rules: Sequence[Q.Rule]) -> DataFrame:
     """The report of the suite over all months, as ``quality.run_suite`` gives it over the whole table."""
-    meta = counts.sparkSession.createDataFrame([(i, suite, r.check, r.column, r.threshold) for i, r in enumerate(rules)], "rule int, suite string, check string, column string, threshold int")
+    meta = few_rows(counts.sparkSession, [(i, suite, r.check, r.column, r.threshold) for i, r in enumerate(rules)], "rule int, suite string, check string, column string, threshold int")
     samples = Q.smallest_keys(counts.select("rule", F.explode("sample_ids").alias("key")), "rule", "key")
     total = F.coalesce("counted", F.lit(0))
     is_size = F.col("check") == "row_count"
