@@ -37,6 +37,20 @@ def test_upsert_newest_never_goes_back(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_upsert_newest_ranks_only_keys_of_both_sides(spark):
+    target = spark.createDataFrame([("a", 5), ("b", 2)], "k string, v int")
+    source = spark.createDataFrame([("a", 3), ("c", 1)], "k string, v int")
+    ranked = F.when(F.col("k") == "a", F.col("v")).otherwise(F.raise_error(F.concat(F.lit("ranked "), "k")).cast("int"))
+    merged = upsert_newest(target, source, "k", [ranked.desc()])
+    assert sorted(map(tuple, merged.collect())) == [("a", 5), ("b", 2), ("c", 1)]
+
+
+def test_sorting_by_hash_keeps_the_same_rows(spark):
+    df = spark.createDataFrame([(k, i, f"v{i % 5}") for i in range(40) for k in (f"P0000000{i % 7}", None)], "k string, t int, v string")
+    for pick in (latest_per_key, earliest_per_key):
+        assert sorted(map(str, pick(df, "k", "t", hashed=True).collect())) == sorted(map(str, pick(df, "k", "t").collect()))
+
+
 def test_top_k_ranked_and_per_group(spark):
     df = spark.createDataFrame([(g, i) for g in ("x", "y", None) for i in range(15)], "g string, v int")
     top = top_k_ranked(df, [F.col("v").desc(), F.col("g").asc_nulls_first()], 4).collect()
