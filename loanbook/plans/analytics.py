@@ -96,7 +96,8 @@ def _collections_by(payments: str, installments: str, extra_key: str | None) ->
     """Settled payments of staged installments per payment day (and ``extra_key``).
 
     Payments are first summed per (installment, day[, key]) so the join moves
-    one row per group instead of one per payment.
+    one row per group instead of one per payment.  Ids start alike and sort slowly,
+    so the join sorts them by their hash first.
     """
     key = f", {extra_key}" if extra_key else ""
     outer_key = f", p.{extra_key}" if extra_key else ""
@@ -109,7 +110,7 @@ FROM (SELECT installment_id, payment_date{key},
              COUNT(*) AS n, SUM(payment_amount) AS amount
       FROM {settled(payments)} s
       GROUP BY installment_id, payment_date{key}) p
-JOIN {installments} i ON p.installment_id = i.installment_id
+JOIN {installments} i ON xxhash64(p.installment_id) = xxhash64(i.installment_id) AND p.installment_id = i.installment_id
 """
 
 

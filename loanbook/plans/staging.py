@@ -155,9 +155,12 @@ def eligible_payments(raw_payments: DataFrame, raw_installments: DataFrame,
     scan and skips row groups that were already loaded.
     """
     mark = watermark or EPOCH
-    known = raw_installments.select("installment_id").where(F.col("installment_id").isNotNull())
+    known = raw_installments.select(F.col("installment_id").alias("_installment_id"))
     fresh = raw_payments.where((F.col("payment_amount") > 0) & (F.col("loaded_at") > F.lit(mark)))
-    return fresh.join(known, on="installment_id", how="left_semi").select(*raw_payments.columns)
+    # Ids start alike (``I0000...``) and sort slowly; sorted by their hash first, both sides of a large join are ready sooner.
+    same_id = ((F.xxhash64("installment_id") == F.xxhash64("_installment_id"))
+               & (F.col("installment_id") == F.col("_installment_id")))
+    return fresh.join(known, on=same_id, how="left_semi")
 
 
 def assert_payment_keys(raw_payments: DataFrame, raw_installments: DataFrame,

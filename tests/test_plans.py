@@ -1,6 +1,11 @@
 """Physical plans: no Python UDF, no cartesian product, per-task limits before shuffles."""
 
+import re
+
 from loanbook import jobs
+from loanbook.plans import analytics as A
+from loanbook.plans import staging as G
+from tests.conftest import raw
 
 
 def _plan(df) -> str:
@@ -31,3 +36,23 @@ def test_parquet_scans_are_pruned_and_filtered(spark, data_dir):
     assert "PushedFilters: [IsNotNull(payment_amount), IsNotNull(loaded_at), GreaterThan(payment_amount,0.00)" in plan
     inst_scan = [line for line in plan.splitlines() if "installments.parquet" in line]
     assert inst_scan and all("ReadSchema: struct<installment_id:string>" in line for line in inst_scan)
+
+
+def test_large_joins_on_installments_sort_by_hash_first(spark):
+    """Made-up rows; without broadcasts, as for large tables.  Ids that start alike are slow to sort as texts."""
+    installments = raw(spark, "installments", [{"installment_id": i} for i in ("I1", "I1", "I2", None)])
+    payments = raw(spark, "payments", [{"payment_id": f"P{n}", "installment_id": i, "payment_amount": 5, "payment_status": "CONFIRMED", "loaded_at": "2025-01-01T02:00:00"}
+                                       for n, i in enumerate(["I1", "I1", "I2", "I3", None])])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        eligible = G.eligible_payments(payments, installments)
+        staged = G.flag_installments(installments.dropDuplicates(["installment_id"]))
+        collections = A.daily_collections(spark, G.clean_payments(eligible), staged)
+        for df in (eligible, collections):
+            sorts = re.findall(r"Sort \[(\w+)\(installment_id", _plan(df))
+            assert sorts and set(sorts) == {"xxhash64"}
+        assert sorted(r.payment_id for r in eligible.collect()) == ["P0", "P1", "P2"]
+        assert [(r.payment_count, r.total_collected) for r in collections.collect()] == [(3, 15)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
